@@ -102,12 +102,18 @@ def checked_label(name: str) -> F.Column:
     return F.when(value.isin(0.0, 1.0), value.cast("int")).otherwise(F.raise_error(message).cast("int"))
 
 
-def ingest(raw: DataFrame, spec: LabelSpec) -> DataFrame:
+def unchecked_label(name: str) -> F.Column:
+    value = F.expr(f"try_cast(CAST(`{name}` AS STRING) AS DOUBLE)")
+    return F.when(value.isin(0.0, 1.0), value.cast("int"))
+
+
+def ingest(raw: DataFrame, spec: LabelSpec, check_labels: bool = True) -> DataFrame:
     """The ingested corpus: missing strings to null, incomplete rows dropped, labels checked
     and cast to int, text kept as ``<text>_original`` and cleaned into ``<text>_clean``.
 
     Repeated rows, repeated ids and error-token texts stay.  Extra columns pass through.
     The label check is part of the plan: the job that runs it fails on a value other than 0 or 1.
+    With ``check_labels=False`` an invalid label becomes null instead (for audits that report first).
     """
     require_columns(raw, spec)
     complete = drop_incomplete(map_missing(raw, spec), spec)
@@ -117,6 +123,6 @@ def ingest(raw: DataFrame, spec: LabelSpec) -> DataFrame:
         F.col(spec.id_col),
         text.alias(f"{spec.text_col}_original"),
         clean_whitespace(text).alias(f"{spec.text_col}_clean"),
-        *[checked_label(lab).alias(lab) for lab in spec.labels],
+        *[(checked_label(lab) if check_labels else unchecked_label(lab)).alias(lab) for lab in spec.labels],
         *extra,
     )
