@@ -304,3 +304,64 @@ def merge_results(spark: SparkSession, folder: str, out: str | None = None) -> D
     out = out or run_dir(spark, "merged")
     written = {k: write_parquet(v, f"{out}/merged_{k}") for k, v in merged.items()}
     return C.order_models(written["overall"], registry)
+
+
+def evaluate_scored(scored: DataFrame, spec: LabelSpec, registry: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Write every evaluation, error and comparison table of a set of scored stored models."""
+    scored = write_parquet(scored, f"{out}/scored")
+    cells = S.cells(scored, spec)
+    counts = write_parquet(E.confusion_counts(cells), f"{out}/confusion_counts")
+    auc = write_parquet(E.roc_auc(cells), f"{out}/roc_auc")
+    write_parquet(S.prediction_table(scored, spec), f"{out}/predictions", partition_by=["model"])
+    write_parquet(E.per_label_metrics(counts), f"{out}/per_label_metrics")
+    write_parquet(E.per_label_metrics_extended(counts, auc), f"{out}/per_label_metrics_extended")
+    write_parquet(E.overall_metrics(counts, scored, cells), f"{out}/overall_metrics")
+    write_parquet(E.classification_report(counts, scored), f"{out}/classification_report", partition_by=["model"])
+    A.write_error_files(A.error_rows(scored, spec), f"{out}/errors")
+    write_parquet(A.group_performance(scored), f"{out}/group_performance")
+    write_parquet(A.partial_misses(scored, spec), f"{out}/partial_misses")
+    write_parquet(A.cooccurrence_errors(scored, spec), f"{out}/cooccurrence_errors")
+    compared = scored.filter(F.col("model").isin(*COMPARED_MODELS))
+    classical = comparison_tables(compared, spec)
+    neural = comparison_tables(compared.filter(F.col("model").isin(*NEURAL_MODELS)), spec, neural=True)
+    saved = {f"classical_{k}": v for k, v in classical.items()} | {f"neural_{k}": v for k, v in neural.items()}
+    saved = {k: write_parquet(v, f"{out}/saved/{k}") for k, v in saved.items()}
+    return merge_saved(saved, spec, registry, out)
+
+
+def merge_saved(saved: dict[str, DataFrame], spec: LabelSpec, registry: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Merge classical and neural tables, write the merged tables and the three chart matrices."""
+    classical = {k: saved[f"classical_{k}"] for k in MERGE_KEYS}
+    neural = {k: saved[f"neural_{k}"] for k in MERGE_KEYS}
+    merged = {k: write_parquet(v, f"{out}/merged_{k}") for k, v in merge_tables(classical, neural).items()}
+    write_parquet(C.f1_by_model(merged["overall"], registry), f"{out}/chart_f1_by_model")
+    write_parquet(C.metric_matrix(merged["per_label"], "label", "recall", spec, registry), f"{out}/chart_rare_recall")
+    write_parquet(C.metric_matrix(merged["partial_misses"], "specific_label", "partial_miss_rate", spec, registry),
+                  f"{out}/chart_rare_miss_rate")
+    merged["ordered_overall"] = C.order_models(merged["overall"], registry)
+    return merged
+
+
+def evaluate_model_outputs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Thresholds, scored table, metrics, error analysis and the merged, ordered comparison."""
+    ev = load(spark, folder)
+    registry = read_table(spark, folder, "model_registry")
+    out = out or run_dir(spark, "evaluate")
+    cells = ev.tuning_cells()
+    thresholds = write_parquet(T.tune_thresholds(T.pr_curve(cells)), f"{out}/thresholds")
+    write_parquet(T.threshold_report(cells, thresholds), f"{out}/threshold_report")
+    merged = evaluate_scored(ev.scored(thresholds), ev.spec, registry, out)
+    return merged["ordered_overall"]
+
+
+def resume_comparison(spark: SparkSession, saved_folder: str, spec: LabelSpec, registry: DataFrame,
+                      out: str | None = None) -> DataFrame:
+    """Merge saved classical and neural tables without recomputing any model output.
+
+    Raises FileNotFoundError naming the first missing table before anything is written.
+    """
+    from labelscope.sources.results import read_results
+
+    saved = read_results(spark, saved_folder)
+    out = out or run_dir(spark, "resume")
+    return merge_saved(saved, spec, registry, out)["ordered_overall"]
