@@ -1,0 +1,192 @@
+"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
+
+Each constant is a complete query over views named after the corpus tables (comments,
+model_outputs, ...).  The tests compare the Spark jobs with them; they are written
+independently of the DataFrame code, from the rules each job implements.
+"""
+
+from __future__ import annotations
+
+# The six labels in label order.
+_LABELS = ("toxic", "severe_toxic", "obscene", "threat", "insult", "identity_hate")
+# Cell strings read as missing.
+_NA = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A",
+       "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+_NA_LIST = ", ".join("'" + s.replace("'", "''") + "'" for s in _NA)
+
+
+def _nulled(c: str) -> str:
+    return f"CASE WHEN {c} IN ({_NA_LIST}) THEN NULL ELSE {c} END AS {c}"
+
+
+_INGESTED = f"""
+mapped AS (
+  SELECT {", ".join(_nulled(c) for c in ("comment_id", "comment_text", *_LABELS))}, posted_at FROM comments
+), ingested AS (
+  SELECT comment_id, comment_text AS comment_text_original,
+         {", ".join(f"CAST(CAST({lab} AS DOUBLE) AS INTEGER) AS {lab}" for lab in _LABELS)}, posted_at
+  FROM mapped
+  WHERE {" AND ".join(f"{c} IS NOT NULL" for c in ("comment_id", "comment_text", *_LABELS))}
+)"""
+
+_HASH = "CAST(('0x' || substr(md5({prefix} || comment_id), 1, 8)) AS BIGINT) / 4294967296.0"
+
+_TRUTH = f"""{_INGESTED},
+truth AS (
+  SELECT comment_id, [{", ".join(_LABELS)}] AS y
+  FROM (SELECT DISTINCT * FROM ingested)
+), outputs AS (
+  SELECT model, split, comment_id,
+         coalesce(probs, list_transform(logits, lambda z: 1.0 / (1.0 + exp(-CAST(z AS DOUBLE))))) AS prob
+  FROM (SELECT DISTINCT * FROM model_outputs)
+), labels AS (
+  SELECT * FROM (VALUES {", ".join(f"('{lab}', {i})" for i, lab in enumerate(_LABELS))}) AS t(label, label_pos)
+), tuning_cells AS (
+  SELECT l.label, l.label_pos, t.y[l.label_pos + 1] AS y, o.prob[l.label_pos + 1] AS prob
+  FROM outputs o JOIN truth t USING (comment_id) CROSS JOIN labels l
+  WHERE o.model = 'baseline_inner' AND o.split = 'tuning'
+), points AS (
+  SELECT label, label_pos, prob AS threshold,
+         sum(count_if(y = 1)) OVER (PARTITION BY label ORDER BY prob DESC) AS tp,
+         sum(count_if(y <> 1)) OVER (PARTITION BY label ORDER BY prob DESC) AS fp,
+         sum(count_if(y = 1)) OVER (PARTITION BY label) AS p
+  FROM tuning_cells GROUP BY label, label_pos, prob
+), ranked_points AS (
+  SELECT *, 2.0 * tp / (2 * tp + fp + (p - tp)) AS f1,
+         row_number() OVER (PARTITION BY label ORDER BY 2.0 * tp / (2 * tp + fp + (p - tp)) DESC, threshold) AS r
+  FROM points
+), thresholds AS (
+  SELECT label, label_pos, threshold AS raw_threshold, least(greatest(threshold, 0.01), 0.99) AS threshold, f1 AS best_f1
+  FROM ranked_points WHERE r = 1
+), threshold_list AS (
+  SELECT list(coalesce(h.threshold, 0.5) ORDER BY l.label_pos) AS t FROM labels l LEFT JOIN thresholds h USING (label)
+), scored AS (
+  SELECT o.model, o.comment_id, t.y, o.prob,
+         list_transform(o.prob, lambda p: CAST(CASE WHEN o.model = 'baseline' THEN p > 0.5 ELSE p >= 0.5 END AS INTEGER)) AS pred
+  FROM outputs o JOIN truth t USING (comment_id) WHERE o.split = 'validation'
+  UNION ALL
+  SELECT 'threshold_tuned', o.comment_id, t.y, o.prob,
+         list_transform(o.prob, lambda p, i: CAST(p >= tl.t[i] AS INTEGER))
+  FROM outputs o JOIN truth t USING (comment_id) CROSS JOIN threshold_list tl
+  WHERE o.split = 'validation' AND o.model = 'baseline'
+), cells AS (
+  SELECT s.model, s.comment_id, l.label, l.label_pos, s.y[l.label_pos + 1] AS y, s.pred[l.label_pos + 1] AS pred,
+         s.prob[l.label_pos + 1] AS prob
+  FROM scored s CROSS JOIN labels l
+), counts AS (
+  SELECT model, label, label_pos,
+         count_if(y = 1 AND pred = 1) AS tp, count_if(y = 0 AND pred = 1) AS fp,
+         count_if(y = 1 AND pred = 0) AS fn, count_if(y = 0 AND pred = 0) AS tn
+  FROM cells GROUP BY model, label, label_pos
+)"""
+
+MISSING_VALUES_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"('{c}', (SELECT count(*) FROM comments WHERE {c} IS NULL OR {c} IN ({_NA_LIST})))"
+    for c in ("comment_id", "comment_text", *_LABELS)
+) + ") AS t(\"column\", missing_count)"
+
+LABEL_DISTRIBUTION_SQL = f"""WITH {_INGESTED},
+per_label AS (
+  {" UNION ALL ".join(f"SELECT '{lab}' AS label, {i} AS pos, sum({lab}) AS c, count(*) AS n FROM ingested"
+                      for i, lab in enumerate(_LABELS))}
+)
+SELECT label, CAST(coalesce(c, 0) AS BIGINT) AS positive_count, coalesce(c, 0) / n AS positive_rate,
+       CAST(row_number() OVER (ORDER BY coalesce(c, 0) DESC, pos) AS INTEGER) AS rank
+FROM per_label"""
+
+LABEL_COUNT_SUMMARY_SQL = f"""WITH {_INGESTED},
+k AS (SELECT {" + ".join(_LABELS)} AS k FROM ingested)
+SELECT category, count, count / (SELECT count(*) FROM k) AS percentage FROM (
+  SELECT 'clean_comments_all_labels_0' AS category, count_if(k = 0) AS count FROM k
+  UNION ALL SELECT 'toxic_comments_at_least_one_label', count_if(k >= 1) FROM k
+  UNION ALL SELECT 'single_label_toxic_comments', count_if(k = 1) FROM k
+  UNION ALL SELECT 'multi_label_toxic_comments', count_if(k >= 2) FROM k
+)"""
+
+LABEL_PAIRS_SQL = f"""WITH {_INGESTED},
+pairs AS (
+  {" UNION ALL ".join(f"SELECT '{a} + {b}' AS label_pair, {i} AS a, {j} AS b, count_if({a} = 1 AND {b} = 1) AS c FROM ingested"
+                      for i, a in enumerate(_LABELS) for j, b in enumerate(_LABELS) if i < j)}
+)
+SELECT label_pair, c AS cooccurrence_count, CAST(row_number() OVER (ORDER BY c DESC, a, b) AS INTEGER) AS rank FROM pairs"""
+
+HOLDOUT_SPLIT_SQL = f"""WITH {_INGESTED}
+SELECT comment_id, {_HASH.format(prefix="'42:'")} < 0.2 AS is_validation
+FROM (SELECT DISTINCT comment_id FROM ingested)"""
+
+TUNING_SPLIT_SQL = f"""WITH {_INGESTED}
+SELECT comment_id, {_HASH.format(prefix="'42:inner:'")} < 0.2 AS is_tuning
+FROM (SELECT DISTINCT comment_id FROM ingested)
+WHERE {_HASH.format(prefix="'42:'")} >= 0.2"""
+
+CLASS_WEIGHTS_SQL = f"""WITH {_INGESTED},
+train AS (SELECT * FROM ingested WHERE {_HASH.format(prefix="'42:'")} >= 0.2),
+cells AS ({" UNION ALL ".join(f"SELECT '{lab}' AS label, {lab} AS class FROM train" for lab in _LABELS)})
+SELECT label, class, count(*) AS row_count, (SELECT count(*) FROM train) / (2.0 * count(*)) AS weight
+FROM cells GROUP BY label, class"""
+
+APPLY_THRESHOLD_SQL = f"""WITH {_TRUTH}
+SELECT o.model, o.comment_id, l.label, l.label_pos, o.prob[l.label_pos + 1] AS prob,
+       CAST(CASE WHEN o.model = 'baseline' THEN o.prob[l.label_pos + 1] > 0.5 ELSE o.prob[l.label_pos + 1] >= 0.5 END AS INTEGER) AS pred
+FROM outputs o CROSS JOIN labels l WHERE o.split = 'validation'"""
+
+TUNE_THRESHOLDS_SQL = f"""WITH {_TRUTH}
+SELECT label, raw_threshold, threshold, best_f1 FROM thresholds"""
+
+CONFUSION_COUNTS_SQL = f"""WITH {_TRUTH}
+SELECT model, label, label_pos, tp, fp, fn, tn FROM counts"""
+
+PER_LABEL_METRICS_SQL = f"""WITH {_TRUTH}
+SELECT model, label,
+       coalesce(tp / nullif(tp + fp, 0), 0) AS precision, coalesce(tp / nullif(tp + fn, 0), 0) AS recall,
+       coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1,
+       tp AS true_positive, fp AS false_positive, fn AS false_negative, tn AS true_negative,
+       coalesce(fp / nullif(fp + tn, 0), 0) AS false_positive_rate, coalesce(fn / nullif(fn + tp, 0), 0) AS false_negative_rate,
+       tp + fn AS positive_count_in_validation
+FROM counts"""
+
+F1_AVERAGES_SQL = f"""WITH {_TRUTH}
+SELECT model, coalesce(2 * sum(tp) / nullif(2 * sum(tp) + sum(fp) + sum(fn), 0), 0) AS micro_f1,
+       avg(coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0)) AS macro_f1,
+       coalesce(sum(coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) * (tp + fn)) / nullif(sum(tp + fn), 0), 0) AS weighted_f1
+FROM counts GROUP BY model"""
+
+HAMMING_LOSS_SQL = f"""WITH {_TRUTH}
+SELECT model, sum(fp + fn) / sum(tp + fp + fn + tn) AS hamming_loss FROM counts GROUP BY model"""
+
+EXACT_MATCH_SQL = f"""WITH {_TRUTH}
+SELECT model, avg(CASE WHEN y = pred THEN 1.0 ELSE 0.0 END) AS exact_match_accuracy FROM scored GROUP BY model"""
+
+AVERAGE_PREDICTED_LABELS_SQL = f"""WITH {_TRUTH}
+SELECT model, avg(list_sum(pred)) AS average_predicted_labels FROM scored GROUP BY model"""
+
+ROC_AUC_SQL = f"""WITH {_TRUTH},
+pos AS (SELECT model, label, prob FROM cells WHERE y = 1),
+neg AS (SELECT model, label, prob FROM cells WHERE y <> 1),
+totals AS (SELECT model, label, count_if(y = 1) AS p, count_if(y <> 1) AS n FROM cells GROUP BY model, label),
+pairs AS (
+  SELECT pos.model, pos.label, sum(CASE WHEN pos.prob > neg.prob THEN 1.0 WHEN pos.prob = neg.prob THEN 0.5 ELSE 0 END) AS u
+  FROM pos JOIN neg ON pos.model = neg.model AND pos.label = neg.label GROUP BY pos.model, pos.label
+)
+SELECT t.model, t.label, CASE WHEN t.p > 0 AND t.n > 0 THEN pairs.u / (t.p * t.n) END AS roc_auc
+FROM totals t LEFT JOIN pairs ON t.model = pairs.model AND t.label = pairs.label"""
+
+# Query name -> reference SQL.
+REFERENCE_SQL = {
+    "missing_values": MISSING_VALUES_SQL,
+    "label_distribution": LABEL_DISTRIBUTION_SQL,
+    "label_count_summary": LABEL_COUNT_SUMMARY_SQL,
+    "label_pairs": LABEL_PAIRS_SQL,
+    "holdout_split": HOLDOUT_SPLIT_SQL,
+    "tuning_split": TUNING_SPLIT_SQL,
+    "class_weights": CLASS_WEIGHTS_SQL,
+    "apply_threshold": APPLY_THRESHOLD_SQL,
+    "tune_thresholds": TUNE_THRESHOLDS_SQL,
+    "confusion_counts": CONFUSION_COUNTS_SQL,
+    "per_label_metrics": PER_LABEL_METRICS_SQL,
+    "f1_averages": F1_AVERAGES_SQL,
+    "hamming_loss": HAMMING_LOSS_SQL,
+    "exact_match": EXACT_MATCH_SQL,
+    "average_predicted_labels": AVERAGE_PREDICTED_LABELS_SQL,
+    "roc_auc": ROC_AUC_SQL,
+}
