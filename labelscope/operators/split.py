@@ -64,18 +64,19 @@ def head_sample(ingested: DataFrame, spec: LabelSpec, n_train: int = 3000, n_val
                 seed: int = SPLIT_SEED) -> DataFrame:
     """The first rows of each side in hashed order, for a quick debug run.
 
-    Rows are ordered by the split hash, then id and cleaned text.  ``row_number`` with a
-    limit is planned as a group limit that keeps only the top rows of every partition
-    before the shuffle, so no side is ever gathered whole.
+    Rows are ordered by the split hash, then id and cleaned text.  Each side is an
+    ``orderBy().limit()`` (every partition keeps its own top rows before the merge), so no
+    side is ever gathered whole; the rank is numbered over the kept rows only.
     """
     clean = f"{spec.text_col}_clean"
     h = unit_hash(F.col(spec.id_col), holdout_prefix(seed))
     df = ingested.withColumn("_h", h).withColumn(
         "side", F.when(F.col("_h") < 0.2, "validation").otherwise("train")
     )
-    w = Window.partitionBy("side").orderBy("_h", spec.id_col, clean, *spec.labels)
-    ranked = df.withColumn("rank", F.row_number().over(w).cast("int"))
-    keep = ((F.col("side") == "train") & (F.col("rank") <= n_train)) | (
-        (F.col("side") == "validation") & (F.col("rank") <= n_validation)
-    )
-    return ranked.filter(keep).select(spec.id_col, clean, *spec.labels, "side", "rank")
+    order = ["_h", spec.id_col, clean, *spec.labels]
+    train = df.filter(F.col("side") == "train").orderBy(*order).limit(n_train)
+    valid = df.filter(F.col("side") == "validation").orderBy(*order).limit(n_validation)
+    # At most n_train + n_validation rows: the ranking window is small.
+    w = Window.partitionBy("side").orderBy(*order)
+    ranked = train.unionByName(valid).withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.select(spec.id_col, clean, *spec.labels, "side", "rank")

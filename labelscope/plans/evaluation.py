@@ -66,7 +66,8 @@ def prediction_table(spark: SparkSession, folder: str, out: str | None = None) -
     """Write the wide prediction table as one folder per model and return it."""
     ev = load(spark, folder)
     out = out or run_dir(spark, "predictions")
-    return write_parquet(S.prediction_table(ev.scored(), ev.spec), f"{out}/predictions", partition_by=["model"])
+    table = S.prediction_table(ev.scored(), ev.spec)
+    return write_parquet(table, f"{out}/predictions", partition_by=["model"]).select(*table.columns)
 
 
 def pr_curve(spark: SparkSession, folder: str) -> DataFrame:
