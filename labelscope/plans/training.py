@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -95,20 +96,30 @@ def fit_text_models(spark: SparkSession, ingested: DataFrame, train: DataFrame,
 
 
 def coefficients(spark: SparkSession, fitted: TextModels, name: str) -> DataFrame:
-    """(label, term, term_index, coefficient) plus one '(intercept)' row per fitted label."""
+    """(label, term, term_index, coefficient) plus one '(intercept)' row per fitted label.
+
+    The coefficients are broadcast and looked up by a narrow map over the vocabulary.
+    """
     W = fitted.models[name]
     d = fitted.n_features
-    rows = []
-    for k, lab in enumerate(fitted.spec.labels):
-        if np.isnan(W[k]).any():
-            continue
-        rows += [(lab, j, float(W[k, j])) for j in range(d)]
-        rows.append((lab, None, float(W[k, d])))
-    coef = spark.createDataFrame(rows, "label string, term_index int, coefficient double")
-    terms = F.broadcast(fitted.vocab.select("term", "term_index"))  # at most max_features rows
-    return coef.join(terms, "term_index", "left").select(
-        "label", F.coalesce("term", F.lit(INTERCEPT)).alias("term"), "term_index", "coefficient"
-    )
+    fitted_labels = [(k, lab) for k, lab in enumerate(fitted.spec.labels) if not np.isnan(W[k]).any()]
+    bc = spark.sparkContext.broadcast(W)
+
+    def run(batches):
+        Wl = bc.value
+        for batch in batches:
+            terms = batch.column("term")
+            idx = batch.column("term_index").to_numpy(zero_copy_only=False).astype(np.int64)
+            for k, lab in fitted_labels:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lab] * batch.num_rows, pa.string()), terms,
+                     batch.column("term_index"), pa.array(Wl[k, idx], pa.float64())],
+                    names=["label", "term", "term_index", "coefficient"])
+
+    schema = "label string, term string, term_index int, coefficient double"
+    weights = fitted.vocab.select("term", "term_index").mapInArrow(run, schema)
+    intercepts = spark.createDataFrame([(lab, INTERCEPT, None, float(W[k, d])) for k, lab in fitted_labels], schema)
+    return weights.unionByName(intercepts)
 
 
 def document_probabilities(fitted: TextModels, ids: DataFrame, names: list[str]) -> DataFrame:
