@@ -180,7 +180,7 @@ def write_error_files(spark: SparkSession, folder: str, out: str | None = None)
     ev, scored, _ = _metrics(spark, folder)
     out = out or run_dir(spark, "error_files")
     path = f"{out}/errors"
-    A.write_error_files(A.error_rows(scored, ev.spec), path)
+    A.write_error_files(A.error_rows(scored, ev.spec), path, mode="overwrite")  # a folder of this run
     return A.read_error_files(spark, path, ev.spec)
 
 

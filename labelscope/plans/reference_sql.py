@@ -29,6 +29,20 @@ mapped AS (
   WHERE {" AND ".join(f"{c} IS NOT NULL" for c in ("comment_id", "comment_text", *_LABELS))}
 )"""
 
+# One whitespace run (RE2 syntax) and the spreadsheet error tokens.
+_WS = r"[\t-\r\x{1c}-\x{1f}\x{85}\pZ]+"
+_ERROR_TOKENS = "'#NAME?', '#VALUE!', '#REF!', '#DIV/0!', '#N/A', '#NULL!', '#NUM!'"
+
+_CLEAN = f"""{_INGESTED},
+clean AS (
+  SELECT *, trim(regexp_replace(comment_text_original, '{_WS}', ' ', 'g'), ' ') AS comment_text_clean FROM ingested
+), lengths AS (
+  SELECT comment_id, comment_text_clean, CAST(length(comment_text_clean) AS INTEGER) AS text_length,
+         CAST(CASE WHEN comment_text_clean = '' THEN 0 ELSE len(string_split(comment_text_clean, ' ')) END AS INTEGER) AS word_count,
+         CAST({" + ".join(_LABELS)} AS INTEGER) AS num_positive_labels
+  FROM clean
+)"""
+
 _HASH = "CAST(('0x' || substr(md5({prefix} || comment_id), 1, 8)) AS BIGINT) / 4294967296.0"
 
 _TRUTH = f"""{_INGESTED},
@@ -171,6 +185,104 @@ pairs AS (
 SELECT t.model, t.label, CASE WHEN t.p > 0 AND t.n > 0 THEN pairs.u / (t.p * t.n) END AS roc_auc
 FROM totals t LEFT JOIN pairs ON t.model = pairs.model AND t.label = pairs.label"""
 
+DUPLICATE_SUMMARY_SQL = f"""WITH {_CLEAN}
+SELECT 'duplicate_id' AS "check", count(*) - count(DISTINCT comment_id) AS count FROM clean
+UNION ALL SELECT 'duplicate_comment_text_clean', count(*) - count(DISTINCT comment_text_clean) FROM clean"""
+
+CORRUPTED_ROWS_SQL = f"""WITH {_CLEAN}
+SELECT comment_id, comment_text_original, {", ".join(_LABELS)} FROM clean
+WHERE comment_text_clean IN ({_ERROR_TOKENS})"""
+
+TEXT_LENGTHS_SQL = f"""WITH {_CLEAN}
+SELECT comment_id, comment_text_clean, text_length, word_count, num_positive_labels FROM lengths"""
+
+TEXT_LENGTH_STATS_SQL = f"""WITH {_CLEAN}
+SELECT * FROM (
+  SELECT 'count' AS stat, CAST(count(*) AS DOUBLE) AS text_length, CAST(count(*) AS DOUBLE) AS word_count FROM lengths
+  UNION ALL SELECT 'mean', avg(text_length), avg(word_count) FROM lengths
+  UNION ALL SELECT 'std', stddev_samp(text_length), stddev_samp(word_count) FROM lengths
+  UNION ALL SELECT 'min', min(text_length), min(word_count) FROM lengths
+  UNION ALL SELECT '25%', quantile_cont(text_length, 0.25), quantile_cont(word_count, 0.25) FROM lengths
+  UNION ALL SELECT '50%', quantile_cont(text_length, 0.5), quantile_cont(word_count, 0.5) FROM lengths
+  UNION ALL SELECT '75%', quantile_cont(text_length, 0.75), quantile_cont(word_count, 0.75) FROM lengths
+  UNION ALL SELECT 'max', max(text_length), max(word_count) FROM lengths
+)"""
+
+COOCCURRENCE_MATRIX_SQL = f"""WITH {_INGESTED}
+{" UNION ALL ".join(
+    f"SELECT '{a}' AS label, " + ", ".join(f"CAST(count_if({a} = 1 AND {b} = 1) AS BIGINT) AS {b}" for b in _LABELS)
+    + " FROM ingested" for a in _LABELS)}"""
+
+LABEL_DOMAIN_SQL = f"""WITH mapped AS (
+  SELECT {", ".join(_nulled(c) for c in ("comment_id", "comment_text", *_LABELS))} FROM comments
+), complete AS (
+  SELECT * FROM mapped WHERE {" AND ".join(f"{c} IS NOT NULL" for c in ("comment_id", "comment_text", *_LABELS))}
+), cells AS (
+  {" UNION ALL ".join(f"SELECT '{lab}' AS label, {i} AS label_pos, TRY_CAST({lab} AS DOUBLE) AS value FROM complete"
+                      for i, lab in enumerate(_LABELS))}
+)
+SELECT label, label_pos, value, coalesce(value IN (0.0, 1.0), false) AS is_valid, count(*) AS row_count
+FROM cells GROUP BY label, label_pos, value"""
+
+GROUP_PERFORMANCE_SQL = f"""WITH {_TRUTH},
+rows AS (
+  SELECT model, list_sum(y) AS k, y = pred AS exact,
+         list_sum(list_transform(list_zip(y, pred), lambda z: z[1] * z[2])) AS tp,
+         list_sum(list_transform(list_zip(y, pred), lambda z: (1 - z[1]) * z[2])) AS fp,
+         list_sum(list_transform(list_zip(y, pred), lambda z: z[1] * (1 - z[2]))) AS fn
+  FROM scored
+), g AS (
+  SELECT model, CASE WHEN k = 0 THEN 'clean_comments' WHEN k = 1 THEN 'single_label_comments'
+                     ELSE 'multi_label_comments' END AS "group",
+         count(*) AS comment_count, avg(CASE WHEN exact THEN 1.0 ELSE 0.0 END) AS exact_match_accuracy,
+         sum(tp) AS tp, sum(fp) AS fp, sum(fn) AS fn, avg(CASE WHEN fn > 0 THEN 1.0 ELSE 0.0 END) AS false_negative_comment_rate
+  FROM rows GROUP BY ALL
+)
+SELECT model, "group", comment_count, exact_match_accuracy,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS micro_recall,
+       CASE WHEN tp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) END AS micro_f1, false_negative_comment_rate
+FROM g"""
+
+PARTIAL_MISSES_SQL = f"""WITH {_TRUTH},
+parent AS (SELECT label_pos FROM label_catalog WHERE is_parent),
+child AS (SELECT label, label_pos, is_rare FROM label_catalog WHERE NOT is_parent)
+SELECT s.model, c.label AS specific_label, c.is_rare AS is_rare_label,
+       count_if(s.y[p.label_pos + 1] = 1 AND s.y[c.label_pos + 1] = 1) AS true_pair_count,
+       count_if(s.y[p.label_pos + 1] = 1 AND s.y[c.label_pos + 1] = 1 AND s.pred[p.label_pos + 1] = 1) AS toxic_caught_count,
+       count_if(s.y[p.label_pos + 1] = 1 AND s.y[c.label_pos + 1] = 1 AND s.pred[p.label_pos + 1] = 1
+                AND s.pred[c.label_pos + 1] = 0) AS partial_miss_count,
+       partial_miss_count / nullif(toxic_caught_count, 0) AS partial_miss_rate
+FROM scored s CROSS JOIN parent p CROSS JOIN child c
+GROUP BY s.model, c.label, c.is_rare"""
+
+COOCCURRENCE_ERRORS_SQL = f"""WITH {_TRUTH},
+pairs AS (
+  SELECT a.label AS label_a, b.label AS label_b, a.label_pos AS pa, b.label_pos AS pb
+  FROM labels a JOIN labels b ON a.label_pos < b.label_pos
+), hits AS (
+  SELECT s.model, p.label_a, p.label_b, p.pa, p.pb,
+         count(*) AS true_cooccurrence_count,
+         avg(CASE WHEN s.pred[p.pa + 1] = 1 AND s.pred[p.pb + 1] = 1 THEN 1.0 ELSE 0.0 END) AS both_labels_detected_rate,
+         avg(CASE WHEN s.pred[p.pa + 1] = 0 AND s.pred[p.pb + 1] = 0 THEN 1.0 ELSE 0.0 END) AS both_labels_missed_rate
+  FROM scored s JOIN pairs p ON s.y[p.pa + 1] = 1 AND s.y[p.pb + 1] = 1
+  GROUP BY ALL
+)
+SELECT model, label_a, label_b, true_cooccurrence_count, both_labels_detected_rate,
+       1 - both_labels_detected_rate AS at_least_one_label_missed_rate, both_labels_missed_rate,
+       CAST(row_number() OVER (PARTITION BY model ORDER BY true_cooccurrence_count DESC, pa, pb) AS INTEGER) AS rank
+FROM hits"""
+
+MICRO_ROC_AUC_SQL = f"""WITH {_TRUTH},
+pos AS (SELECT model, prob FROM cells WHERE y = 1),
+neg AS (SELECT model, prob FROM cells WHERE y <> 1),
+totals AS (SELECT model, count_if(y = 1) AS p, count_if(y <> 1) AS n FROM cells GROUP BY model),
+pairs AS (
+  SELECT pos.model, sum(CASE WHEN pos.prob > neg.prob THEN 1.0 WHEN pos.prob = neg.prob THEN 0.5 ELSE 0 END) AS u
+  FROM pos JOIN neg ON pos.model = neg.model GROUP BY pos.model
+)
+SELECT t.model, CASE WHEN t.p > 0 AND t.n > 0 THEN pairs.u / (t.p * t.n) END AS micro_roc_auc
+FROM totals t LEFT JOIN pairs ON t.model = pairs.model"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "missing_values": MISSING_VALUES_SQL,
@@ -189,4 +301,14 @@ REFERENCE_SQL = {
     "exact_match": EXACT_MATCH_SQL,
     "average_predicted_labels": AVERAGE_PREDICTED_LABELS_SQL,
     "roc_auc": ROC_AUC_SQL,
+    "micro_roc_auc": MICRO_ROC_AUC_SQL,
+    "duplicate_summary": DUPLICATE_SUMMARY_SQL,
+    "corrupted_rows": CORRUPTED_ROWS_SQL,
+    "text_lengths": TEXT_LENGTHS_SQL,
+    "text_length_stats": TEXT_LENGTH_STATS_SQL,
+    "cooccurrence_matrix": COOCCURRENCE_MATRIX_SQL,
+    "label_domain": LABEL_DOMAIN_SQL,
+    "group_performance": GROUP_PERFORMANCE_SQL,
+    "partial_misses": PARTIAL_MISSES_SQL,
+    "cooccurrence_errors": COOCCURRENCE_ERRORS_SQL,
 }
