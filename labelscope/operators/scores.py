@@ -48,15 +48,17 @@ def is_strict(model: Column, strict_models=STRICT_MODELS) -> Column:
 
 
 def long_form(df: DataFrame, spec: LabelSpec, keep: list[str], arrays: list[str]) -> DataFrame:
-    """One row per input row and label: keep columns, label, label_pos and one element of each array."""
-    zipped = F.arrays_zip(*[F.col(a) for a in arrays])
-    exploded = df.select(*keep, F.posexplode(zipped).alias("label_pos", "_z"))
+    """One row per input row and label: keep columns, label, label_pos and one element of each array.
+
+    Rows whose arrays are null still give one row per label, with null elements.
+    """
     names = F.array(*[F.lit(lab) for lab in spec.labels])
+    exploded = df.select(*keep, *arrays, F.explode(F.sequence(F.lit(0), F.lit(spec.k - 1))).alias("label_pos"))
     return exploded.select(
         *keep,
         F.element_at(names, F.col("label_pos") + 1).alias("label"),
         F.col("label_pos").cast("int"),
-        *[F.col(f"_z.{a}").alias(a) for a in arrays],
+        *[F.try_element_at(F.col(a), F.col("label_pos") + 1).alias(a) for a in arrays],
     )
 
 
@@ -112,8 +114,9 @@ def stack_models(truth_rows: DataFrame, outputs: DataFrame, spec: LabelSpec,
     With ``thresholds``, model ``tuned_name`` repeats the ``tuned_from`` rows with per-label
     cut-offs (prob >= threshold).  Columns: model, id, cleaned and original text, y, prob, pred.
     """
-    outs = output_probs(outputs.filter(F.col("split") == split)).select("model", spec.id_col, "prob")
-    joined = outs.join(truth_rows, spec.id_col)
+    # An output row with neither probabilities nor logits carries no score and is not a scored row.
+    outs = output_probs(outputs.filter(F.col("split") == split)).filter(F.col("prob").isNotNull())
+    joined = outs.select("model", spec.id_col, "prob").join(truth_rows, spec.id_col)
     base = joined.withColumn("pred", predict(F.col("prob"), 0.5, is_strict(F.col("model"), strict_models)))
     if thresholds is None:
         scored = base

@@ -15,6 +15,7 @@ def tuning_cells(truth_rows: DataFrame, outputs: DataFrame, spec: LabelSpec, mod
                  split: str = "tuning") -> DataFrame:
     """(label, label_pos, id, y, prob) of one model's outputs on one split, joined to the truth."""
     outs = output_probs(outputs.filter((F.col("model") == model) & (F.col("split") == split)))
+    outs = outs.filter(F.col("prob").isNotNull())
     joined = outs.select(spec.id_col, "prob").join(truth_rows.select(spec.id_col, "y"), spec.id_col)
     return long_form(joined, spec, [spec.id_col], ["y", "prob"])
 

@@ -58,7 +58,7 @@ truth AS (
 ), tuning_cells AS (
   SELECT l.label, l.label_pos, t.y[l.label_pos + 1] AS y, o.prob[l.label_pos + 1] AS prob
   FROM outputs o JOIN truth t USING (comment_id) CROSS JOIN labels l
-  WHERE o.model = 'baseline_inner' AND o.split = 'tuning'
+  WHERE o.model = 'baseline_inner' AND o.split = 'tuning' AND o.prob IS NOT NULL
 ), points AS (
   SELECT label, label_pos, prob AS threshold,
          sum(count_if(y = 1)) OVER (PARTITION BY label ORDER BY prob DESC) AS tp,
@@ -77,12 +77,12 @@ truth AS (
 ), scored AS (
   SELECT o.model, o.comment_id, t.y, o.prob,
          list_transform(o.prob, lambda p: CAST(CASE WHEN o.model = 'baseline' THEN p > 0.5 ELSE p >= 0.5 END AS INTEGER)) AS pred
-  FROM outputs o JOIN truth t USING (comment_id) WHERE o.split = 'validation'
+  FROM outputs o JOIN truth t USING (comment_id) WHERE o.split = 'validation' AND o.prob IS NOT NULL
   UNION ALL
   SELECT 'threshold_tuned', o.comment_id, t.y, o.prob,
          list_transform(o.prob, lambda p, i: CAST(p >= tl.t[i] AS INTEGER))
   FROM outputs o JOIN truth t USING (comment_id) CROSS JOIN threshold_list tl
-  WHERE o.split = 'validation' AND o.model = 'baseline'
+  WHERE o.split = 'validation' AND o.model = 'baseline' AND o.prob IS NOT NULL
 ), cells AS (
   SELECT s.model, s.comment_id, l.label, l.label_pos, s.y[l.label_pos + 1] AS y, s.pred[l.label_pos + 1] AS pred,
          s.prob[l.label_pos + 1] AS prob

@@ -108,7 +108,7 @@ def run_confusion_counts(spark: SparkSession, folder: str, truth_rows: DataFrame
             .withWatermark("scored_at", dedup_delay)
             .dropDuplicates(["model", "split", spec.id_col, "probs", "logits", "scored_at"]))
     outs = outs.withColumn("prob", F.coalesce(F.col("probs"), F.transform(F.col("logits"), lambda z: F.lit(1.0) / (F.lit(1.0) + F.exp(-z.cast("double"))))))
-    joined = outs.select("model", spec.id_col, "prob").join(truth_rows.select(spec.id_col, "y"), spec.id_col)
+    joined = outs.filter(F.col("prob").isNotNull()).select("model", spec.id_col, "prob").join(truth_rows.select(spec.id_col, "y"), spec.id_col)
     pred = S.predict(F.col("prob"), 0.5, S.is_strict(F.col("model")))
     cells = S.long_form(joined.withColumn("pred", pred), spec, ["model", spec.id_col], ["y", "pred"])
     y, p = F.col("y") == 1, F.col("pred") == 1

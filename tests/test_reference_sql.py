@@ -4,6 +4,7 @@ import math
 import os
 
 import duckdb
+import pandas as pd
 import pytest
 
 from labelscope.plans import corpus, evaluation, training
@@ -42,7 +43,9 @@ JOBS = {
 def normal(row):
     out = []
     for v in row:
-        if isinstance(v, float):
+        if v is pd.NA:
+            out.append(None)
+        elif isinstance(v, float):
             out.append(None if math.isnan(v) else round(v, 9))
         elif isinstance(v, bool) or v is None or isinstance(v, str):
             out.append(v)
