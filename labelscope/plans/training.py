@@ -71,7 +71,9 @@ def fit_text_models(spark: SparkSession, ingested: DataFrame, train: DataFrame,
     vocab, n, vectors = fit_features(ingested, train, spec, out)
     d = vocab.count()
     matrix = logreg.training_matrix(train, vectors, spec.id_col, label_array(spec))
-    matrix = write_parquet(matrix, f"{out}/training_matrix").cache()
+    # Every pass shuffles one partial gradient per partition, so keep about one partition per core.
+    matrix = write_parquet(matrix, f"{out}/training_matrix")
+    matrix = matrix.coalesce(max(1, spark.sparkContext.defaultParallelism)).cache()
     weights = {(r["label_pos"], r["class"]): (r["row_count"], r["weight"])
                for r in class_weights(train, spec).collect()}  # at most 2 rows per label
     heads, owners = [], []
