@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
+"""SQL (DuckDB dialect) stating what a query returns, for queries that plain SQL can express.
 
 Each constant is a complete query over views named after the corpus tables (comments,
 model_outputs, ...).  The tests compare the Spark jobs with them; they are written
@@ -283,8 +283,8 @@ pairs AS (
 SELECT t.model, CASE WHEN t.p > 0 AND t.n > 0 THEN pairs.u / (t.p * t.n) END AS micro_roc_auc
 FROM totals t LEFT JOIN pairs ON t.model = pairs.model"""
 
-# Query name -> reference SQL.
-REFERENCE_SQL = {
+# Query name -> expected-result SQL.
+EXPECTED_SQL = {
     "missing_values": MISSING_VALUES_SQL,
     "label_distribution": LABEL_DISTRIBUTION_SQL,
     "label_count_summary": LABEL_COUNT_SUMMARY_SQL,

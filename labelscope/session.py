@@ -41,12 +41,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing ``df`` to the shared checkpoint folder (reliable, not local)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> DataFrame:
     """Write ``df`` as a parquet table at ``path`` and return the table read back."""
     writer = df.write.mode(mode)

@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL, run by DuckDB over the same parquet tables."""
+"""Jobs against their expected-result SQL, run by DuckDB over the same parquet tables."""
 
 import math
 import os
@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from labelscope.plans import corpus, evaluation, training
-from labelscope.plans.reference_sql import REFERENCE_SQL
+from labelscope.plans.expected_sql import EXPECTED_SQL
 
 JOBS = {
     "missing_values": corpus.missing_values,
@@ -65,11 +65,11 @@ def con(sf001):
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, sf001, con, name):
+def test_job_matches_expected_sql(spark, sf001, con, name):
     got = JOBS[name](spark, sf001)
     cols = got.columns
     mine = sorted((normal(tuple(r[c] for c in cols)) for r in got.collect()), key=repr)
-    ref = con.execute(REFERENCE_SQL[name]).fetchdf()
+    ref = con.execute(EXPECTED_SQL[name]).fetchdf()
     ref = ref[cols]
     theirs = sorted((normal(tuple(None if (isinstance(v, float) and math.isnan(v)) else v for v in r))
                      for r in ref.itertuples(index=False)), key=repr)
