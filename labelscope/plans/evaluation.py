@@ -215,29 +215,33 @@ def _compared(spark: SparkSession, folder: str):
     return ev, scored, S.cells(scored, ev.spec)
 
 
-def compare_overall(spark: SparkSession, folder: str) -> DataFrame:
+def compare_overall(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     _, scored, cells = _compared(spark, folder)
-    return C.compare_overall(E.confusion_counts(cells), scored, E.roc_auc(cells))
+    table = C.compare_overall(E.confusion_counts(cells), scored, E.roc_auc(cells))
+    return write_parquet(table, f"{out or run_dir(spark, 'compare_overall')}/compare_overall")
 
 
-def compare_per_label(spark: SparkSession, folder: str) -> DataFrame:
+def compare_per_label(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     _, _, cells = _compared(spark, folder)
-    return C.compare_per_label(E.confusion_counts(cells))
+    table = C.compare_per_label(E.confusion_counts(cells))
+    return write_parquet(table, f"{out or run_dir(spark, 'compare_per_label')}/compare_per_label")
 
 
-def compare_groups(spark: SparkSession, folder: str) -> DataFrame:
+def compare_groups(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     _, scored, _ = _compared(spark, folder)
-    return A.compare_groups(scored)
+    return write_parquet(A.compare_groups(scored), f"{out or run_dir(spark, 'compare_groups')}/compare_groups")
 
 
-def compare_partial_misses(spark: SparkSession, folder: str) -> DataFrame:
+def compare_partial_misses(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     ev, scored, _ = _compared(spark, folder)
-    return C.compare_partial_misses(scored, ev.spec)
+    table = C.compare_partial_misses(scored, ev.spec)
+    return write_parquet(table, f"{out or run_dir(spark, 'compare_partial_misses')}/compare_partial_misses")
 
 
-def rare_label_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def rare_label_comparison(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     ev, _, cells = _compared(spark, folder)
-    return C.rare_label_view(C.compare_per_label(E.confusion_counts(cells)), ev.spec)
+    table = C.rare_label_view(C.compare_per_label(E.confusion_counts(cells)), ev.spec)
+    return write_parquet(table, f"{out or run_dir(spark, 'rare_label_comparison')}/rare_label_comparison")
 
 
 def order_models(spark: SparkSession, folder: str) -> DataFrame:
