@@ -186,3 +186,35 @@ def representative_errors(errors: DataFrame, spec: LabelSpec, k: int = 3) -> Dat
         "model", "label", "error_type", F.col("rank").cast("int"), spec.id_col,
         F.col("prob").alias("predicted_probability"), "true_labels", "predicted_labels", spec.text_col,
     )
+
+
+LENGTH_BANDS = (("short", 0, 100), ("medium", 100, 500), ("long", 500, None))
+
+
+def length_band_errors(scored: DataFrame, spec: LabelSpec, bands=LENGTH_BANDS) -> DataFrame:
+    """Error rates by length of the cleaned text: per model and band (code points, lower bound
+    inclusive), rows, exact match, micro recall and F1 and the share of rows with a missed label."""
+    n = F.char_length(F.col(f"{spec.text_col}_clean"))
+    band = F.lit(None).cast("string")
+    for name, lo, hi in reversed(bands):
+        cond = (n >= lo) if hi is None else ((n >= lo) & (n < hi))
+        band = F.when(cond, F.lit(name)).otherwise(band)
+    with_band = scored.select("model", "y", "pred", band.alias("length_band"))
+    tp = array_sum(F.zip_with("y", "pred", lambda a, b: a * b))
+    fp = array_sum(F.zip_with("y", "pred", lambda a, b: (1 - a) * b))
+    fn = array_sum(F.zip_with("y", "pred", lambda a, b: a * (1 - b)))
+    per_row = with_band.select("model", "length_band", tp.alias("tp"), fp.alias("fp"), fn.alias("fn"),
+                               (F.col("y") == F.col("pred")).alias("exact"))
+    agg = per_row.groupBy("model", "length_band").agg(
+        F.count(F.lit(1)).alias("comment_count"),
+        F.avg(F.col("exact").cast("double")).alias("exact_match_accuracy"),
+        F.sum("tp").alias("tp"), F.sum("fp").alias("fp"), F.sum("fn").alias("fn"),
+        F.avg((F.col("fn") > 0).cast("double")).alias("false_negative_comment_rate"),
+    )
+    has_pos = (F.col("tp") + F.col("fn")) > 0
+    return agg.select(
+        "model", "length_band", F.col("comment_count").cast("bigint"), "exact_match_accuracy",
+        ratio_or_null(F.col("tp"), F.col("tp") + F.col("fn")).alias("micro_recall"),
+        F.when(has_pos, f1_from_counts(F.col("tp"), F.col("fp"), F.col("fn"))).alias("micro_f1"),
+        "false_negative_comment_rate",
+    )

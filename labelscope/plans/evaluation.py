@@ -189,6 +189,12 @@ def group_performance(spark: SparkSession, folder: str) -> DataFrame:
     return A.group_performance(scored)
 
 
+def length_band_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Error rates of every stored model by cleaned-text length band."""
+    ev, scored, _ = _metrics(spark, folder)
+    return A.length_band_errors(scored, ev.spec)
+
+
 def partial_misses(spark: SparkSession, folder: str) -> DataFrame:
     ev, scored, _ = _metrics(spark, folder)
     return A.partial_misses(scored, ev.spec)

@@ -156,3 +156,9 @@ def test_error_rows_and_lists(scored):
     assert {(r["label"], r["error_type"]) for r in row7} == {
         ("a", "false_negative"), ("b", "false_positive"), ("c", "false_negative")}
     assert row7[0]["true_labels"] == "a, c" and row7[0]["predicted_labels"] == "b"
+
+
+def test_length_bands(scored):
+    rows = A.length_band_errors(scored, SPEC).collect()
+    assert len(rows) == 1 and rows[0]["length_band"] == "short" and rows[0]["comment_count"] == 8
+    assert close(rows[0]["exact_match_accuracy"], "1/2") and close(rows[0]["micro_f1"], "10/17")
