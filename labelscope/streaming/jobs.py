@@ -6,10 +6,10 @@ and starting it again with the same folders neither loses nor repeats rows.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelscope.functions.labels import label_array
 from labelscope.operators import features, logreg
 from labelscope.operators import ingest as I
 from labelscope.operators import scores as S
@@ -55,7 +55,6 @@ def score_rows(batch: DataFrame, fitted: TextModels, idf: DataFrame, name: str)
         F.coalesce("indices", F.array().cast("array<int>")).alias("indices"),
         F.coalesce("values", F.array().cast("array<double>")).alias("values"),
     )
-    import numpy as np
     W = np.nan_to_num(fitted.models[name], nan=0.0)
     scored = logreg.score_logistic(docs, ["_row", spec.id_col, "posted_at"], W)
     probs = []

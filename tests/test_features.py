@@ -19,3 +19,15 @@ def test_total_count_cutoff(spark):
     rows = [(f"t{i}", c) for i, c in enumerate([9, 7, 7, 5, 5, 5, 3, 3, 1])]
     df = spark.createDataFrame(rows, "term string, total_count long")
     assert [total_count_cutoff(df, k) for k in (1, 2, 3, 4, 6, 7, 9, 10)] == [9, 7, 7, 5, 5, 3, 1, 0]
+
+
+def test_vocabulary_same_with_and_without_cutoff(spark, sf0001, monkeypatch):
+    from labelscope.operators import features, split
+    from labelscope.plans.corpus import ingested
+
+    spec, ing = ingested(spark, sf0001)
+    train = split.training_rows(ing, spec)
+    plain = [tuple(r) for r in features.fit_vocabulary(train, spec, max_features=50)[0].collect()]
+    monkeypatch.setattr(features, "MERGE_ROWS", 0)
+    cut = [tuple(r) for r in features.fit_vocabulary(train, spec, max_features=50)[0].collect()]
+    assert plain == cut and len(plain) == 50

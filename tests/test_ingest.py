@@ -1,7 +1,6 @@
 """Ingest rules on small made-up rows, including dirty and edge inputs."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from labelscope.operators import audit, ingest, profile
 from labelscope.spec import DEFAULT_SPEC as SPEC
