@@ -283,7 +283,31 @@ pairs AS (
 SELECT t.model, CASE WHEN t.p > 0 AND t.n > 0 THEN pairs.u / (t.p * t.n) END AS micro_roc_auc
 FROM totals t LEFT JOIN pairs ON t.model = pairs.model"""
 
-# Query name -> expected-result SQL.
+_COMPARED = "'baseline', 'threshold_tuned', 'class_weight_balanced', 'distilbert'"
+
+MACRO_ROC_AUC_SQL = f"""WITH per_label AS ({ROC_AUC_SQL})
+SELECT model, CASE WHEN count(roc_auc) = count(*) THEN avg(roc_auc) END AS macro_roc_auc
+FROM per_label GROUP BY model"""
+
+COMPARE_PER_LABEL_SQL = f"""WITH {_TRUTH}
+SELECT model, label, coalesce(tp / nullif(tp + fp, 0), 0) AS precision, coalesce(tp / nullif(tp + fn, 0), 0) AS recall,
+       coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1, fp AS false_positive, fn AS false_negative
+FROM counts WHERE model IN ({_COMPARED})"""
+
+RARE_LABEL_COMPARISON_SQL = f"""WITH per_label AS ({COMPARE_PER_LABEL_SQL})
+SELECT * FROM per_label WHERE label IN (SELECT label FROM label_catalog WHERE is_rare)"""
+
+COMPARE_PARTIAL_MISSES_SQL = f"""WITH all_labels AS ({PARTIAL_MISSES_SQL})
+SELECT model, specific_label, toxic_caught_count, partial_miss_count, partial_miss_rate
+FROM all_labels WHERE is_rare_label AND model IN ({_COMPARED})"""
+
+APPLY_LABEL_THRESHOLDS_SQL = f"""WITH {_TRUTH}
+SELECT 'threshold_tuned' AS model, o.comment_id, l.label, coalesce(h.threshold, 0.5) AS threshold,
+       o.prob[l.label_pos + 1] AS prob, CAST(o.prob[l.label_pos + 1] >= coalesce(h.threshold, 0.5) AS INTEGER) AS pred
+FROM outputs o CROSS JOIN labels l LEFT JOIN thresholds h ON h.label = l.label
+WHERE o.model = 'baseline' AND o.split = 'validation'"""
+
+# Query name -> SQL of its expected result.
 EXPECTED_SQL = {
     "missing_values": MISSING_VALUES_SQL,
     "label_distribution": LABEL_DISTRIBUTION_SQL,
@@ -311,4 +335,9 @@ EXPECTED_SQL = {
     "group_performance": GROUP_PERFORMANCE_SQL,
     "partial_misses": PARTIAL_MISSES_SQL,
     "cooccurrence_errors": COOCCURRENCE_ERRORS_SQL,
+    "macro_roc_auc": MACRO_ROC_AUC_SQL,
+    "compare_per_label": COMPARE_PER_LABEL_SQL,
+    "rare_label_comparison": RARE_LABEL_COMPARISON_SQL,
+    "compare_partial_misses": COMPARE_PARTIAL_MISSES_SQL,
+    "apply_label_thresholds": APPLY_LABEL_THRESHOLDS_SQL,
 }
