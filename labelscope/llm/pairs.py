@@ -55,7 +55,9 @@ def over_cells(placed: DataFrame, bucket: Sequence[str], unpack: Callable, match
             yield _batch(found, names)
 
     names = [field.split()[0] for field in schema.split(",")]
-    return placed.repartition(*cell).sortWithinPartitions(*cell).mapInArrow(run, schema)
+    # A fixed number of partitions: cells are small to ship but long to compare, so they must not be merged.
+    n = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return placed.repartition(n, *cell).sortWithinPartitions(*cell).mapInArrow(run, schema)
 
 
 def _batch(found: list[tuple], names: list[str]) -> pa.RecordBatch:
