@@ -51,6 +51,8 @@ def source_weights(
     for rule in (0, 1):
         low, high = 0.0, 1.0
         for _ in range(STEPS):
+            if low == high:
+                break
             tried = [low + (high - low) * i / CUTS for i in range(CUTS + 1)]
             fine = [acceptable(*row)[rule] for row in measures(tried)]
             if rule == 0:

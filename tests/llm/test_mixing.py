@@ -58,4 +58,6 @@ def test_weights_add_up_and_empty_tables(spark):
     totals = spark.createDataFrame([("a", 1000), ("b", 10), ("c", 0)], "source string, tokens long")
     rows = source_weights(spark, totals, 0.8, 100.0, None).collect()
     assert sum(r.weight for r in rows) == pytest.approx(1)
+    even = spark.createDataFrame([("a", 10), ("b", 10)], "source string, tokens long")
+    assert {(r.weight, r.repeats) for r in source_weights(spark, even, 0.9, 2.0, None).collect()} == {(0.5, 1.0)}
     assert mix_sources(spark, make_docs(spark).where(F.lit(False))).collect() == []
