@@ -37,10 +37,12 @@ def score_ranks(cells: DataFrame, keys: list[str], score: str = "prob", truth: s
     # At most N_BUCKETS + 1 rows per key: the offsets window is small.
     wk = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     wt = Window.partitionBy(*keys)
+    # Cells without a score are below no other, but count in the totals.
+    scored = F.col("_b").isNotNull()
     offsets = buckets.select(
         *keys, "_b",
-        F.coalesce(F.sum("bpos").over(wk), F.lit(0)).alias("opos"),
-        F.coalesce(F.sum("bneg").over(wk), F.lit(0)).alias("oneg"),
+        F.coalesce(F.sum(F.when(scored, F.col("bpos"))).over(wk), F.lit(0)).alias("opos"),
+        F.coalesce(F.sum(F.when(scored, F.col("bneg"))).over(wk), F.lit(0)).alias("oneg"),
         F.sum("bpos").over(wt).alias("P"),
         F.sum("bneg").over(wt).alias("N"),
     )
@@ -66,7 +68,7 @@ def roc_auc(cells: DataFrame, keys: list[str], score: str = "prob", truth: str =
         F.first("P").alias("P"), F.first("N").alias("N"),
     ).select(
         *keys,
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_u") / (F.col("P") * F.col("N")).cast("double"))
+        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_u") / (F.col("P").cast("double") * F.col("N")))
         .alias("roc_auc"),
     )
 
@@ -111,6 +113,6 @@ def histogram_auc(cells: DataFrame, keys: list[str], score: str = "prob", truth:
         F.sum("pos").alias("P"), F.sum("neg").alias("N"),
     ).select(
         *keys,
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_u") / (F.col("P") * F.col("N")).cast("double"))
+        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_u") / (F.col("P").cast("double") * F.col("N")))
         .alias("roc_auc"),
     )

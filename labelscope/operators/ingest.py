@@ -94,17 +94,23 @@ def raise_on_invalid_labels(domain: DataFrame) -> None:
         raise ValueError(f"label {bad[0]['label']!r} has invalid value {bad[0]['value']!r}; expected 0 or 1")
 
 
-def checked_label(name: str) -> F.Column:
-    """The label cell as int; the job fails with an error naming label and value otherwise."""
-    raw = F.col(name).cast("string")
+def label_value(name: str) -> F.Column:
+    """The label cell as int, null unless it is 0 or 1."""
     value = F.expr(f"try_cast(CAST(`{name}` AS STRING) AS DOUBLE)")
-    message = F.concat(F.lit(f"label {name} has invalid value '"), F.coalesce(raw, F.lit("null")), F.lit("'"))
-    return F.when(value.isin(0.0, 1.0), value.cast("int")).otherwise(F.raise_error(message).cast("int"))
+    return F.when(value.isin(0.0, 1.0), value.cast("int"))
 
 
-def unchecked_label(name: str) -> F.Column:
-    value = F.expr(f"try_cast(CAST(`{name}` AS STRING) AS DOUBLE)")
-    return F.when(value.isin(0.0, 1.0), value.cast("int"))
+def complete_and_valid(spec: LabelSpec) -> F.Column:
+    """Row filter: false if a required cell is null; otherwise true, or an error naming label and value.
+
+    As part of the filter the check holds for every query on the corpus, also where it needs no label.
+    """
+    rule = F.when(F.greatest(*(F.col(c).isNull() for c in spec.required)), F.lit(False))
+    for lab in spec.labels:
+        value = F.expr(f"try_cast(CAST(`{lab}` AS STRING) AS DOUBLE)")
+        message = F.concat(F.lit(f"label {lab} has invalid value '"), F.col(lab).cast("string"), F.lit("'"))
+        rule = rule.when(~F.coalesce(value.isin(0.0, 1.0), F.lit(False)), F.raise_error(message).cast("boolean"))
+    return rule.otherwise(F.lit(True))
 
 
 def ingest(raw: DataFrame, spec: LabelSpec, check_labels: bool = True) -> DataFrame:
@@ -116,13 +122,14 @@ def ingest(raw: DataFrame, spec: LabelSpec, check_labels: bool = True) -> DataFr
     With ``check_labels=False`` an invalid label becomes null instead (for audits that report first).
     """
     require_columns(raw, spec)
-    complete = drop_incomplete(map_missing(raw, spec), spec)
+    mapped = map_missing(raw, spec)
+    complete = mapped.filter(complete_and_valid(spec)) if check_labels else drop_incomplete(mapped, spec)
     text = F.col(spec.text_col)
     extra = [c for c in complete.columns if c not in spec.required]
     return complete.select(
         F.col(spec.id_col),
         text.alias(f"{spec.text_col}_original"),
         clean_whitespace(text).alias(f"{spec.text_col}_clean"),
-        *[(checked_label(lab) if check_labels else unchecked_label(lab)).alias(lab) for lab in spec.labels],
+        *[label_value(lab).alias(lab) for lab in spec.labels],
         *extra,
     )

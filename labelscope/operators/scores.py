@@ -20,6 +20,11 @@ from labelscope.spec import LabelSpec
 STRICT_MODELS = ("baseline",)
 
 
+def with_missing_scores(rows: DataFrame, spec: LabelSpec) -> DataFrame:
+    """``rows`` with one null per label in ``prob`` where a model left no score."""
+    return rows.withColumn("prob", F.coalesce("prob", F.array_repeat(F.lit(None).cast("double"), spec.k)))
+
+
 def output_probs(outputs: DataFrame) -> DataFrame:
     """Distinct model output rows with ``prob``: the stored probabilities, or the sigmoid of
     the logits where no probabilities are stored."""
@@ -29,14 +34,14 @@ def output_probs(outputs: DataFrame) -> DataFrame:
     )
 
 
-def predict(prob: Column, threshold, strict: Column | bool) -> Column:
-    """0/1 predictions per element: prob > t when ``strict`` else prob >= t.
+def predict(prob: Column, threshold, strict: Column | bool, missing: int | None = 0) -> Column:
+    """0/1 predictions per element: prob > t when ``strict`` else prob >= t, ``missing`` without a prob.
 
     ``threshold`` is a number or an array column of per-label thresholds.
     """
     def rule(p, t):
         above = F.when(F.lit(strict) if isinstance(strict, bool) else strict, p > t).otherwise(p >= t)
-        return F.when(p.isNull(), F.lit(None)).otherwise(above.cast("int"))
+        return F.when(p.isNull(), F.lit(missing).cast("int")).otherwise(above.cast("int"))
 
     if isinstance(threshold, Column):
         return F.zip_with(prob, threshold, rule)
@@ -65,7 +70,7 @@ def long_form(df: DataFrame, spec: LabelSpec, keep: list[str], arrays: list[str]
 def apply_threshold(outputs: DataFrame, spec: LabelSpec, t: float = 0.5, split: str = "validation",
                     strict_models=STRICT_MODELS) -> DataFrame:
     """(model, comment_id, label, label_pos, prob, pred) with one cut-off for every label."""
-    rows = output_probs(outputs.filter(F.col("split") == split))
+    rows = with_missing_scores(output_probs(outputs.filter(F.col("split") == split)), spec)
     rows = rows.withColumn("pred", predict(F.col("prob"), t, is_strict(F.col("model"), strict_models)))
     return long_form(rows, spec, ["model", spec.id_col], ["prob", "pred"]).select(
         "model", spec.id_col, "label", "label_pos", "prob", "pred"
@@ -77,7 +82,7 @@ def logits_to_scores(outputs: DataFrame, spec: LabelSpec) -> DataFrame:
     rows = outputs.filter(F.col("logits").isNotNull()).dropDuplicates()
     probs = F.transform(F.col("logits"), lambda z: F.when(z.isNull(), F.lit(None)).otherwise(sigmoid(z)))
     return rows.select("model", "split", spec.id_col, probs.alias("probs")).withColumn(
-        "preds", predict(F.col("probs"), 0.5, False)
+        "preds", predict(F.col("probs"), 0.5, False, missing=None)
     )
 
 
@@ -94,13 +99,16 @@ def truth(ingested: DataFrame, spec: LabelSpec) -> DataFrame:
 def threshold_array(thresholds: DataFrame | None, spec: LabelSpec, default: float = 0.5) -> Column:
     """Per-label thresholds as an array literal in label order; labels without one keep ``default``.
 
-    The threshold table has one row per label, so it is collected to the driver.
+    The threshold table has one row per label, so it is collected to the driver; a label with
+    two different thresholds raises ValueError.
     """
     values = {lab: default for lab in spec.labels}
     if thresholds is not None:
-        for r in thresholds.select("label", "threshold").limit(10 * spec.k + 10).collect():
-            if r["label"] in values and r["threshold"] is not None:
-                values[r["label"]] = float(r["threshold"])
+        known = thresholds.filter(F.col("label").isin(*spec.labels) & F.col("threshold").isNotNull())
+        for r in known.groupBy("label").agg(F.min("threshold").alias("t"), F.max("threshold").alias("high")).collect():
+            if r["t"] != r["high"]:
+                raise ValueError(f"label {r['label']!r} has several thresholds, from {r['t']} to {r['high']}")
+            values[r["label"]] = float(r["t"])
     return F.array(*[F.lit(values[lab]) for lab in spec.labels])
 
 
@@ -111,11 +119,11 @@ def stack_models(truth_rows: DataFrame, outputs: DataFrame, spec: LabelSpec,
     """Scored rows of every validation model against the truth.
 
     Each output row pairs with every truth row of its id; outputs without one are dropped.
+    A row without a score stays, with null probabilities and predictions of 0.
     With ``thresholds``, model ``tuned_name`` repeats the ``tuned_from`` rows with per-label
     cut-offs (prob >= threshold).  Columns: model, id, cleaned and original text, y, prob, pred.
     """
-    # An output row with neither probabilities nor logits carries no score and is not a scored row.
-    outs = output_probs(outputs.filter(F.col("split") == split)).filter(F.col("prob").isNotNull())
+    outs = with_missing_scores(output_probs(outputs.filter(F.col("split") == split)), spec)
     joined = outs.select("model", spec.id_col, "prob").join(truth_rows, spec.id_col)
     base = joined.withColumn("pred", predict(F.col("prob"), 0.5, is_strict(F.col("model"), strict_models)))
     if thresholds is None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from labelscope.functions.metrics import f1_from_counts, ratio_or_zero
 from labelscope.operators import curves
-from labelscope.operators.scores import long_form, output_probs, predict, threshold_array
+from labelscope.operators.scores import long_form, output_probs, predict, threshold_array, with_missing_scores
 from labelscope.spec import LabelSpec
 
 
@@ -76,7 +76,7 @@ def apply_label_thresholds(outputs: DataFrame, thresholds: DataFrame | None, spe
                            model: str = "baseline", split: str = "validation",
                            name: str = "threshold_tuned") -> DataFrame:
     """(model, id, label, threshold, prob, pred) with pred = prob >= the label's threshold (0.5 if none)."""
-    rows = output_probs(outputs.filter((F.col("model") == model) & (F.col("split") == split)))
+    rows = with_missing_scores(output_probs(outputs.filter((F.col("model") == model) & (F.col("split") == split))), spec)
     thr = threshold_array(thresholds, spec)
     rows = rows.withColumn("threshold", thr).withColumn("pred", predict(F.col("prob"), F.col("threshold"), False))
     return long_form(rows, spec, [spec.id_col], ["threshold", "prob", "pred"]).select(

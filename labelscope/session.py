@@ -1,4 +1,4 @@
-"""Session helpers: the shared work folder, run folders and size-checked broadcasts."""
+"""Session helpers: the shared work folder and run folders."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -31,16 +30,6 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    Larger inputs are returned unmarked, so the planner falls back to a shuffle join.
-    Counting costs one pass over ``df``; use it on small lookup tables only.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> DataFrame:
     """Write ``df`` as a parquet table at ``path`` and return the table read back."""
     writer = df.write.mode(mode)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from labelscope.spec import DEFAULT_SPEC, LabelSpec
@@ -16,6 +17,8 @@ def read_label_spec(spark: SparkSession, folder: str) -> LabelSpec:
     """The label set of the folder's label catalog, or the default set if it has none."""
     try:
         catalog = read_table(spark, folder, "label_catalog")
-    except Exception:  # no catalog in this folder
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return DEFAULT_SPEC
     return LabelSpec.from_catalog(catalog)

@@ -46,7 +46,7 @@ class LabelSpec:
         The catalog is a handful of rows, so it is collected to the driver.
         """
         rows = sorted(
-            catalog.select("label", "label_pos", "is_parent", "is_rare").limit(10_000).collect(),
+            catalog.select("label", "label_pos", "is_parent", "is_rare").collect(),
             key=lambda r: r["label_pos"],
         )
         labels = tuple(r["label"] for r in rows)

@@ -93,21 +93,20 @@ COUNTS_SCHEMA = "model string, label string, label_pos int, tp bigint, fp bigint
 
 
 def run_confusion_counts(spark: SparkSession, folder: str, truth_rows: DataFrame, spec: LabelSpec,
-                         target: str, checkpoint: str, models=("baseline", "class_weight_balanced", "distilbert"),
-                         dedup_delay: str = "7 days") -> DataFrame:
+                         target: str, checkpoint: str, models=("baseline", "class_weight_balanced", "distilbert")) -> DataFrame:
     """Running confusion counts per model and label as model outputs stream in.
 
-    Exact repeats are dropped across micro-batches (state kept for ``dedup_delay`` of
-    scored_at); the counts are state in the checkpoint; each micro-batch rewrites the
+    Exact repeats are dropped across micro-batches, however late they arrive: the checkpoint keeps a
+    digest of every row.  The counts are state in the checkpoint too; each micro-batch rewrites the
     result table as a new committed version.
     """
     schema = spark.read.parquet(f"{folder.rstrip('/')}/model_outputs.parquet").schema
     stream = table_stream(spark, folder, "model_outputs", schema)
     outs = (stream.filter((F.col("split") == "validation") & F.col("model").isin(*models))
-            .withWatermark("scored_at", dedup_delay)
-            .dropDuplicates(["model", "split", spec.id_col, "probs", "logits", "scored_at"]))
+            .withColumn("row_digest", F.sha2(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}), 256))
+            .dropDuplicates(["row_digest"]))
     outs = outs.withColumn("prob", F.coalesce(F.col("probs"), F.transform(F.col("logits"), lambda z: F.lit(1.0) / (F.lit(1.0) + F.exp(-z.cast("double"))))))
-    joined = outs.filter(F.col("prob").isNotNull()).select("model", spec.id_col, "prob").join(truth_rows.select(spec.id_col, "y"), spec.id_col)
+    joined = S.with_missing_scores(outs, spec).select("model", spec.id_col, "prob").join(truth_rows.select(spec.id_col, "y"), spec.id_col)
     pred = S.predict(F.col("prob"), 0.5, S.is_strict(F.col("model")))
     cells = S.long_form(joined.withColumn("pred", pred), spec, ["model", spec.id_col], ["y", "pred"])
     y, p = F.col("y") == 1, F.col("pred") == 1

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from labelscope.operators import scores as S
 from labelscope.plans import corpus, evaluation, streams
 from labelscope.spec import DEFAULT_SPEC as SPEC
 from labelscope.streaming import jobs
@@ -34,3 +35,19 @@ def test_stream_hourly_rates(spark, sf0001, tmp_path):
         F.date_trunc("hour", "posted_at").alias("window_start"), F.inline(cells)).groupBy("window_start", "label").agg(
         F.count(F.lit(1)).alias("comment_count"), F.count_if(F.col("v") == 1).alias("positive_count"))
     assert same(got, want)
+
+
+def test_late_outputs_count_after_a_restart(spark, sf0001, tmp_path):
+    outputs = spark.read.parquet(f"{sf0001}/model_outputs.parquet")
+    first = F.crc32(F.col("comment_id").cast("binary")) % 2 == 0
+    late = outputs.filter(~first).withColumn("scored_at", F.expr("scored_at - interval 20 days"))
+    table, truth = tmp_path / "in" / "model_outputs.parquet", S.truth(corpus.ingested(spark, sf0001)[1], SPEC)
+
+    def counts():
+        return jobs.run_confusion_counts(spark, str(tmp_path / "in"), truth, SPEC, str(tmp_path / "t"), str(tmp_path / "ck"))
+
+    outputs.filter(first).coalesce(1).write.parquet(str(table))
+    counts()
+    late.unionByName(outputs.filter(first).limit(50)).coalesce(1).write.mode("append").parquet(str(table))  # and some repeats
+    want = evaluation.confusion_counts(spark, sf0001).filter(F.col("model") != "threshold_tuned")
+    assert same(counts(), want)
