@@ -1,11 +1,14 @@
 """The whole pipeline over the stored documents, checked stage by stage."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from labelscope.llm.simhash import fingerprints
 
 
 def test_stages_take_effect(spark, sf001):
-    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    half = F.when(F.col("doc_id") % 2 == 0, "src0").otherwise(F.col("source"))  # one source holds half of the rows
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").withColumn("source", half)
     before, results = docs, {}
     for name, stage in corpus_pipeline.STAGES:
         results[name] = after = stage(spark, before, sf001).cache()
