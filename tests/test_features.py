@@ -21,13 +21,15 @@ def test_total_count_cutoff(spark):
     assert [total_count_cutoff(df, k) for k in (1, 2, 3, 4, 6, 7, 9, 10)] == [9, 7, 7, 5, 5, 3, 1, 0]
 
 
-def test_vocabulary_same_with_and_without_cutoff(spark, sf0001, monkeypatch):
+def test_vocabulary_is_the_plain_top_of_all_terms(spark, sf0001):
     from labelscope.operators import features, split
     from labelscope.plans.corpus import ingested
 
     spec, ing = ingested(spark, sf0001)
     train = split.training_rows(ing, spec)
-    plain = [tuple(r) for r in features.fit_vocabulary(train, spec, max_features=50)[0].collect()]
-    monkeypatch.setattr(features, "MERGE_ROWS", 0)
-    cut = [tuple(r) for r in features.fit_vocabulary(train, spec, max_features=50)[0].collect()]
-    assert plain == cut and len(plain) == 50
+    counts = features.row_term_counts(train, f"{spec.text_col}_clean", []).toPandas().groupby("term")["n"].agg(["size", "sum"])
+    allowed = counts[(counts["size"] >= 3) & (counts["size"] <= 0.95 * train.count())].reset_index()
+    top = allowed.sort_values(["sum", "term"], ascending=[False, True]).head(50).sort_values("term")
+    got = features.fit_vocabulary(train, spec, max_features=50)[0].orderBy("term_index").collect()
+    want = [(t, i, n, total) for i, (t, n, total) in enumerate(top.itertuples(index=False))]
+    assert [(r["term"], r["term_index"], r["doc_freq"], r["total_count"]) for r in got] == want and len(got) == 50
