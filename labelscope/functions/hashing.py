@@ -1,8 +1,8 @@
-"""Seeded hash of a key onto [0, 1): the same in every run, partitioning and engine."""
+"""Hashes of keys and rows: the same in every run and partitioning."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -10,3 +10,16 @@ def unit_hash(key: Column, prefix: str) -> Column:
     """First 8 hex digits of md5(prefix || ':' || key) as an integer, divided by 2^32."""
     digest = F.md5(F.concat(F.lit(f"{prefix}:"), key.cast("string")))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / F.lit(4294967296.0)
+
+
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 over all columns of a flat row: equal for equal rows only, nulls included.
+
+    Every value is preceded by its length, so neighbouring values cannot run into each other.
+    """
+    parts = []
+    for name, kind in df.dtypes:
+        value = F.unix_micros(name) if kind == "timestamp" else F.col(name)
+        value = value.cast("string")
+        parts.append(F.coalesce(F.concat(F.length(value).cast("string"), F.lit(":"), value), F.lit("-")))
+    return F.sha2(F.concat(*parts), 256)

@@ -23,3 +23,8 @@ def f1_from_counts(tp: Column, fp: Column, fn: Column) -> Column:
 
 def sigmoid(z: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z.cast("double")))
+
+
+def log_loss(margin: Column) -> Column:
+    """-ln of the probability of the true class, from the logit signed towards that class."""
+    return F.greatest(-margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))

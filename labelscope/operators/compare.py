@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from labelscope.functions.metrics import ratio_or_null
 from labelscope.operators import evaluation as E
 from labelscope.operators.errors import partial_misses
 from labelscope.spec import LabelSpec
@@ -32,6 +33,33 @@ def compare_per_label(counts: DataFrame) -> DataFrame:
     )
 
 
+def compare_paired(scored: DataFrame, models: tuple[str, ...], row_key: list[str], spec: LabelSpec) -> DataFrame:
+    """How often two models are right on the same truth rows, for each pair of ``models`` and each label.
+
+    ``row_key`` names a truth row.  If a model scored it several times, every combination counts; these
+    follow from the numbers of right and wrong scores per model, so no pair of rows is ever built.
+    mcnemar is (a - b)^2 / (a + b) for the rows that only one of the two gets right.
+    """
+    own = {m: F.col("model") == m for m in models}
+    right = [F.element_at("y", k + 1) == F.element_at("pred", k + 1) for k in range(spec.k)]
+    per_row = scored.filter(F.col("model").isin(*models)).groupBy(*row_key).agg(*[
+        F.struct(F.count_if(own[m]).alias("n"), F.array(*[F.count_if(own[m] & r) for r in right]).alias("right")).alias(f"m{i}")
+        for i, m in enumerate(models)])
+    pairs = F.array(*[
+        F.struct(F.lit(models[i]).alias("model_a"), F.lit(models[j]).alias("model_b"), F.col(f"m{i}").alias("a"), F.col(f"m{j}").alias("b"))
+        for i in range(len(models)) for j in range(i + 1, len(models))])
+    names = F.array(*[F.lit(lab) for lab in spec.labels])
+    cells = per_row.select(F.inline(pairs)).filter((F.col("a.n") > 0) & (F.col("b.n") > 0)).select(
+        "model_a", "model_b", F.col("a.n").alias("na"), F.col("b.n").alias("nb"),
+        F.inline(F.arrays_zip(names.alias("label"), F.col("a.right").alias("ra"), F.col("b.right").alias("rb"))))
+    na, nb, ra, rb = (F.col(c) for c in ("na", "nb", "ra", "rb"))
+    counts = cells.groupBy("model_a", "model_b", "label").agg(
+        F.sum(ra * rb).alias("both_right"), F.sum(ra * (nb - rb)).alias("only_a_right"),
+        F.sum((na - ra) * rb).alias("only_b_right"), F.sum((na - ra) * (nb - rb)).alias("both_wrong"))
+    a, b = F.col("only_a_right").cast("double"), F.col("only_b_right").cast("double")
+    return counts.withColumn("mcnemar", ratio_or_null((a - b) * (a - b), a + b))
+
+
 def rare_label_view(df: DataFrame, spec: LabelSpec, column: str = "label") -> DataFrame:
     return df.filter(F.col(column).isin(*spec.rare))
 

@@ -2,9 +2,9 @@
 
 For every distinct score we need the positives and negatives strictly below it.  A
 single window ordered by score per label would run in one task per label, so scores
-are first cut into ordered buckets (on the logit scale); bucket totals give
-per-bucket offsets (a small table), and running sums run per (label, bucket).  The
-result is exact: buckets only split the work.
+are first cut into ordered buckets at quantiles of the distinct scores; bucket totals
+give per-bucket offsets (a small table), and running sums run per (label, bucket).  The
+result is exact: buckets only split the work, evenly however the scores are spread.
 """
 
 from __future__ import annotations
@@ -12,29 +12,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-N_BUCKETS = 640
-LOGIT_RANGE = 20.0
+EDGE_BITS = 9
+QUANTILE_ACCURACY = 10_000
 
 
-def score_bucket(score: Column) -> Column:
-    """Order-preserving bucket of a probability: 0 .. N_BUCKETS on a clamped logit scale."""
-    p = score.cast("double")
-    logit = F.log(p) - F.log1p(-p)
-    scaled = F.floor((F.least(F.greatest(logit, F.lit(-LOGIT_RANGE)), F.lit(LOGIT_RANGE)) + LOGIT_RANGE)
-                     * (N_BUCKETS / (2 * LOGIT_RANGE)))
-    return (
-        F.when(p <= 0, F.lit(0)).when(p >= 1, F.lit(N_BUCKETS)).otherwise(scaled).cast("int")
+def score_edges(cells: DataFrame, keys: list[str], score: str) -> DataFrame:
+    """(keys..., edges): 511 approximate quantiles of the scores of each key, in order."""
+    n = 1 << EDGE_BITS
+    return cells.groupBy(*keys).agg(
+        F.percentile_approx(F.col(score).cast("double"), [i / n for i in range(1, n)], QUANTILE_ACCURACY).alias("edges")
     )
 
 
+def edges_up_to(score: Column, edges: Column) -> Column:
+    """How many of the sorted ``edges`` are at most ``score``, by binary search; null without a score."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(EDGE_BITS))])
+    found = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(edges, at + step - 1) <= score, at + step).otherwise(at))
+    return F.when(score.isNotNull(), found)
+
+
 def score_ranks(cells: DataFrame, keys: list[str], score: str = "prob", truth: str = "y") -> DataFrame:
     """Per key and distinct score: pos, neg at that score and pos_below, neg_below strictly below it,
     plus the key totals P and N."""
     distinct = cells.groupBy(*keys, score).agg(
         F.count_if(F.col(truth) == 1).alias("pos"), F.count_if(F.col(truth) != 1).alias("neg")
-    ).withColumn("_b", score_bucket(F.col(score)))
+    )
+    # The condition always holds; it asks for both counts, so that this branch reuses the shuffle of the others.
+    edges = score_edges(distinct.where(F.col("pos") + F.col("neg") > 0), keys, score)
+    distinct = distinct.join(F.broadcast(edges), keys).withColumn("_b", edges_up_to(F.col(score), F.col("edges"))).drop("edges")
     buckets = distinct.groupBy(*keys, "_b").agg(F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg"))
-    # At most N_BUCKETS + 1 rows per key: the offsets window is small.
+    # At most 513 rows per key: the offsets window is small.
     wk = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     wt = Window.partitionBy(*keys)
     # Cells without a score are below no other, but count in the totals.
@@ -90,26 +97,28 @@ def pr_curve(cells: DataFrame, keys: list[str], score: str = "prob", truth: str
     return pts.select("*", precision.alias("precision"), recall.alias("recall"), f1.alias("f1"))
 
 
-def histogram_auc(cells: DataFrame, keys: list[str], score: str = "prob", truth: str = "y",
-                  resolution: float = 1e-3) -> DataFrame:
-    """Approximate ROC AUC from a fixed histogram of logit(score) with ``resolution`` wide bins.
+def binned_auc(cells: DataFrame, keys: list[str], score: str = "prob", truth: str = "y") -> DataFrame:
+    """ROC AUC per key within 0.0012 of the exact value, from about a thousand bins and no sort of the scores.
 
-    One aggregation into a bounded number of bins per key; pairs within one bin count half.
+    The bins lie between neighbouring quantiles of the positives' scores, and every quantile is a bin of its
+    own.  Only pairs within a bin between quantiles can be misjudged, by half a pair each; such a bin holds
+    at most 1/512 + 2/10,000 of the positives, so all bins together err by half of that.
     """
-    p = F.col(score).cast("double")
-    logit = F.log(p) - F.log1p(-p)
-    span = 40.0
-    nbins = int(2 * span / resolution)
-    b = F.when(p <= 0, F.lit(-1)).when(p >= 1, F.lit(nbins + 1)).otherwise(
-        F.floor((F.least(F.greatest(logit, F.lit(-span)), F.lit(span)) + span) / resolution)
-    ).cast("int")
-    hist = cells.select(*keys, b.alias("bin"), F.col(truth)).groupBy(*keys, "bin").agg(
+    edges = score_edges(cells.where(F.col(truth) == 1), keys, score)
+    at = edges_up_to(F.col(score), F.col("edges"))
+    binned = cells.join(F.broadcast(edges), keys, "left").withColumn("_at", at).select(
+        *keys, truth,
+        (2 * F.col("_at") + F.coalesce((F.get("edges", F.col("_at") - 1) < F.col(score)).cast("int"), F.lit(1))).alias("bin"),
+    )
+    hist = binned.groupBy(*keys, "bin").agg(
         F.count_if(F.col(truth) == 1).alias("pos"), F.count_if(F.col(truth) != 1).alias("neg")
     )
+    # Cells without a score are below no other, but count in the totals.
     w = Window.partitionBy(*keys).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = hist.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
+    scored = F.col("bin").isNotNull()
+    ranked = hist.withColumn("neg_below", F.coalesce(F.sum(F.when(scored, F.col("neg"))).over(w), F.lit(0)))
     return ranked.groupBy(*keys).agg(
-        F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("_u"),
+        F.sum(F.when(scored, F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).otherwise(0.0)).alias("_u"),
         F.sum("pos").alias("P"), F.sum("neg").alias("N"),
     ).select(
         *keys,

@@ -129,6 +129,20 @@ def roc_auc(cells: DataFrame) -> DataFrame:
     return curves.roc_auc(cells, ["model", "label", "label_pos"])
 
 
+def calibration(cells: DataFrame, bins: int = 10) -> DataFrame:
+    """(model, label, bin, cell_count, mean_prob, positive_rate) over ``bins`` bins of equal width.
+
+    Bin b holds b / bins <= prob < (b + 1) / bins, the last one also prob = 1.  The limits are compared
+    themselves, since a product of prob and bins could round into the next bin.
+    """
+    limits = F.array(*[F.lit(b / bins) for b in range(1, bins)])
+    at = F.size(F.filter(limits, lambda limit: limit <= F.col("prob")))
+    return cells.filter(F.col("prob").isNotNull()).groupBy("model", "label", at.alias("bin")).agg(
+        F.count(F.lit(1)).alias("cell_count"), F.avg("prob").alias("mean_prob"),
+        F.avg(F.col("y").cast("double")).alias("positive_rate"),
+    )
+
+
 def macro_roc_auc(auc: DataFrame) -> DataFrame:
     """Mean of the per-label AUCs; null if any of them is null."""
     return auc.groupBy("model").agg(

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelscope.functions.hashing import row_digest
 from labelscope.functions.labels import array_sum, label_array
 from labelscope.functions.metrics import sigmoid
 from labelscope.spec import LabelSpec
@@ -87,9 +88,13 @@ def logits_to_scores(outputs: DataFrame, spec: LabelSpec) -> DataFrame:
 
 
 def truth(ingested: DataFrame, spec: LabelSpec) -> DataFrame:
-    """Distinct ingested rows as (id, cleaned text, original text, y)."""
-    return ingested.dropDuplicates().select(
+    """Distinct ingested rows as (id, row_digest, cleaned text, original text, y).
+
+    Rows are told apart by their digest, so the texts cross the shuffle only for queries that use them.
+    """
+    return ingested.withColumn("row_digest", row_digest(ingested)).dropDuplicates([spec.id_col, "row_digest"]).select(
         spec.id_col,
+        "row_digest",
         f"{spec.text_col}_clean",
         f"{spec.text_col}_original",
         label_array(spec).alias("y"),
@@ -115,13 +120,14 @@ def threshold_array(thresholds: DataFrame | None, spec: LabelSpec, default: floa
 def stack_models(truth_rows: DataFrame, outputs: DataFrame, spec: LabelSpec,
                  thresholds: DataFrame | None = None, tuned_from: str = "baseline",
                  tuned_name: str = "threshold_tuned", split: str = "validation",
-                 strict_models=STRICT_MODELS) -> DataFrame:
+                 strict_models=STRICT_MODELS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Scored rows of every validation model against the truth.
 
     Each output row pairs with every truth row of its id; outputs without one are dropped.
     A row without a score stays, with null probabilities and predictions of 0.
     With ``thresholds``, model ``tuned_name`` repeats the ``tuned_from`` rows with per-label
-    cut-offs (prob >= threshold).  Columns: model, id, cleaned and original text, y, prob, pred.
+    cut-offs (prob >= threshold).  Columns: model, id, cleaned and original text, y, prob, pred, and
+    those of the truth named in ``keep``.
     """
     outs = with_missing_scores(output_probs(outputs.filter(F.col("split") == split)), spec)
     joined = outs.select("model", spec.id_col, "prob").join(truth_rows, spec.id_col)
@@ -133,7 +139,7 @@ def stack_models(truth_rows: DataFrame, outputs: DataFrame, spec: LabelSpec,
         tuned = tuned.withColumn("pred", predict(F.col("prob"), threshold_array(thresholds, spec), False))
         scored = base.unionByName(tuned)
     return scored.select(
-        "model", spec.id_col, f"{spec.text_col}_clean", f"{spec.text_col}_original", "y", "prob", "pred"
+        "model", spec.id_col, f"{spec.text_col}_clean", f"{spec.text_col}_original", "y", "prob", "pred", *keep
     )
 
 

@@ -60,6 +60,12 @@ def duplicate_summary(spark: SparkSession, folder: str) -> DataFrame:
     return audit.duplicate_summary(ing, spec)
 
 
+def repeated_text_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts under several comment ids: where they straddle the split and where their labels disagree."""
+    spec, ing = ingested(spark, folder)
+    return audit.repeated_texts(ing, spec)
+
+
 def audit_corpus(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The whole audit: every report is written before invalid labels raise.  Returns (check, count)."""
     spec, raw = load_corpus(spark, folder)

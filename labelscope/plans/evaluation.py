@@ -222,6 +222,20 @@ def _compared(spark: SparkSession, folder: str):
     return ev, scored, S.cells(scored, ev.spec)
 
 
+def calibration_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted probabilities against observed positive rates of every model with probabilities of its own."""
+    ev = load(spark, folder)
+    scored = ev.scored(tuned=False).filter(F.col("model").isin(*COMPARED_MODELS))
+    return E.calibration(S.cells(scored, ev.spec))
+
+
+def compare_models_paired(spark: SparkSession, folder: str) -> DataFrame:
+    """For each pair of models and label, whether one is right more often on the same comments."""
+    ev = load(spark, folder)
+    scored = S.stack_models(ev.truth, ev.outputs, ev.spec, thresholds=ev.thresholds(), keep=("row_digest",))
+    return C.compare_paired(scored, COMPARED_MODELS, [ev.spec.id_col, "row_digest"], ev.spec)
+
+
 def compare_overall(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     _, scored, cells = _compared(spark, folder)
     table = C.compare_overall(E.confusion_counts(cells), scored, E.roc_auc(cells))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelscope.functions.labels import label_array
+from labelscope.functions.metrics import log_loss
 from labelscope.operators import compare as C
 from labelscope.operators import errors as A
 from labelscope.operators import evaluation as E
@@ -17,6 +18,7 @@ from labelscope.operators import features, logreg, split
 from labelscope.operators import scores as S
 from labelscope.operators import thresholds as T
 from labelscope.operators import ingest as I
+from labelscope.operators.text_model import load_model, save_model, score_texts
 from labelscope.plans.corpus import audit_corpus, load_corpus, profile_corpus
 from labelscope.session import run_dir, write_parquet
 from labelscope.spec import LabelSpec
@@ -65,20 +67,23 @@ def fit_features(ingested: DataFrame, train: DataFrame, spec: LabelSpec, out: st
 
 
 def fit_text_models(spark: SparkSession, ingested: DataFrame, train: DataFrame, spec: LabelSpec,
-                    model_weights: dict[str, bool], out: str, tol: float = 1e-6) -> TextModels:
+                    model_weights: dict[str, bool], out: str, tol: float = 9e-6,
+                    strength: dict[str, float] | None = None, max_iter: int = 2000) -> TextModels:
     """Fit one logistic regression per label for each model; ``model_weights[name]`` says
-    whether that model uses balanced class weights.  All heads share each data pass."""
+    whether that model uses balanced class weights.  All heads share each data pass.
+
+    ``strength`` holds a model's C, the weight of its rows against the penalty (1 by default);
+    a fit that needs more than ``max_iter`` passes raises an error naming label and C."""
     vocab, n, vectors = fit_features(ingested, train, spec, out)
     d = vocab.count()
     matrix = logreg.training_matrix(train, vectors, spec.id_col, label_array(spec))
-    # Every pass shuffles one partial gradient per partition, so keep about one partition per core.
-    matrix = write_parquet(matrix, f"{out}/training_matrix")
-    matrix = matrix.coalesce(max(1, spark.sparkContext.defaultParallelism)).cache()
+    matrix = write_parquet(matrix, f"{out}/training_matrix").cache()
     weights = {(r["label_pos"], r["class"]): (r["row_count"], r["weight"])
                for r in class_weights(train, spec).collect()}  # at most 2 rows per label
     heads, owners = [], []
     fitted = TextModels(spec, vocab, n, vectors, d)
     for name, balanced in model_weights.items():
+        c = (strength or {}).get(name, 1.0)
         fitted.constant[name] = {}
         for k in range(spec.k):
             has0, has1 = (k, 0) in weights, (k, 1) in weights
@@ -86,9 +91,9 @@ def fit_text_models(spark: SparkSession, ingested: DataFrame, train: DataFrame,
                 fitted.constant[name][k] = 1.0 if has1 else 0.0
                 continue
             w0, w1 = (weights[(k, 0)][1], weights[(k, 1)][1]) if balanced else (1.0, 1.0)
-            heads.append(logreg.Head(k, w0, w1))
+            heads.append(logreg.Head(k, c * w0, c * w1, f"{name}, label {spec.labels[k]}, C = {c}"))
             owners.append((name, k))
-    W = logreg.fit_logistic(matrix, d, heads, tol=tol)
+    W = logreg.fit_logistic(matrix, d, heads, tol=tol, max_iter=max_iter)
     matrix.unpersist()
     for name in model_weights:
         fitted.models[name] = np.full((spec.k, d + 1), np.nan)
@@ -135,7 +140,7 @@ def document_probabilities(fitted: TextModels, ids: DataFrame, names: list[str])
     )
     stacked = np.vstack([np.nan_to_num(fitted.models[nm], nan=0.0) for nm in names])
     logits = logreg.score_logistic(docs, [spec.id_col], stacked)
-    parts = []
+    models = []
     for m, nm in enumerate(names):
         probs = []
         for k in range(spec.k):
@@ -144,11 +149,93 @@ def document_probabilities(fitted: TextModels, ids: DataFrame, names: list[str])
             else:
                 z = F.element_at("logits", m * spec.k + k + 1)
                 probs.append(F.lit(1.0) / (F.lit(1.0) + F.exp(-z)))
-        parts.append(logits.select(F.lit(nm).alias("model"), spec.id_col, F.array(*probs).alias("prob")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        models.append(F.struct(F.lit(nm).alias("model"), F.array(*probs).alias("prob")))
+    # One row per document leaves the scorer; its models become rows afterwards.
+    return logits.select(spec.id_col, F.explode(F.array(*models)).alias("scored")).select(
+        "scored.model", spec.id_col, "scored.prob")
+
+
+def fit_saved_model(spark: SparkSession, ingested: DataFrame, train: DataFrame, spec: LabelSpec, work: str,
+                    path: str) -> None:
+    """Fit the baseline on ``train`` and save it under ``path``; ``work`` takes the intermediate tables."""
+    fitted = fit_text_models(spark, ingested, train, spec, {"baseline": False}, work)
+    save_model(spark, features.idf_weights(fitted.vocab, fitted.n_train), coefficients(spark, fitted, "baseline"),
+               fitted.constant["baseline"], spec, path)
+
+
+def score_new_comments(spark: SparkSession, folder: str, out: str | None = None,
+                       new_from: str = "2025-07-01T00:00:00Z") -> DataFrame:
+    """Fit the baseline on the comments posted before ``new_from``, save it, and score all others with it.
+
+    Comments without a date count as new.  Scoring reads nothing but the saved model and the new rows.
+    """
+    out = out or run_dir(spark, "score_new_comments")
+    spec, raw = load_corpus(spark, folder)
+    ing = write_parquet(I.ingest(raw, spec), f"{out}/comments")
+    is_old = F.coalesce(F.col("posted_at") < F.lit(new_from).cast("timestamp"), F.lit(False))
+    old = ing.filter(is_old)
+    fit_saved_model(spark, old, old, spec, f"{out}/fit", f"{out}/model")
+    return score_texts(ing.filter(~is_old), load_model(spark, f"{out}/model", spec))
+
+
+def tune_regularisation(spark: SparkSession, folder: str, out: str | None = None,
+                        strengths: tuple[float, ...] = (0.1, 1.0, 10.0), max_iter: int = 1000) -> DataFrame:
+    """(label, c, log_loss, is_selected): each label's best C for the baseline, judged on the tuning split.
+
+    Vocabulary, idf and coefficients come from the inner training rows; validation rows take no part.
+    All labels and strengths share each pass over the training matrix.
+    """
+    out = out or run_dir(spark, "tune_regularisation")
+    spec, _, train = _prepare(spark, folder, out)
+    tagged = split.with_tuning(train, spec)
+    inner, tuning = (tagged.filter(side).drop("is_tuning") for side in (~F.col("is_tuning"), F.col("is_tuning")))
+    names = {f"C {c}": c for c in strengths}
+    fitted = fit_text_models(spark, train, inner, spec, dict.fromkeys(names, False), f"{out}/model",
+                             strength=names, max_iter=max_iter)
+    # Rows of one document with equal labels have equal losses, so they are counted before the join.
+    rows = logreg.training_matrix(tuning, fitted.vectors, spec.id_col, label_array(spec))
+    logits = logreg.score_logistic(rows, ["y", "m"], np.vstack([np.nan_to_num(fitted.models[n]) for n in names]))
+    losses = []
+    for i, (name, c) in enumerate(names.items()):
+        for k, label in enumerate(spec.labels):
+            if k not in fitted.constant[name]:
+                margin = F.element_at("logits", i * spec.k + k + 1) * (2 * F.element_at("y", k + 1) - 1)
+                losses.append(F.struct(F.lit(label).alias("label"), F.lit(c).alias("c"), log_loss(margin).alias("loss")))
+    schema = "array<struct<label:string,c:double,loss:double>>"
+    cells = logits.select("m", F.inline(F.array(*losses).cast(schema)))
+    table = cells.groupBy("label", "c").agg((F.sum(F.col("m") * F.col("loss")) / F.sum("m")).alias("log_loss"))
+    best = Window.partitionBy("label").orderBy("log_loss", "c")  # one row per strength
+    return write_parquet(table.withColumn("is_selected", F.row_number().over(best) == 1), f"{out}/log_loss")
+
+
+def error_terms(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """(label, error_type, term, error_count, mean_contribution): the terms behind the class-weighted model's
+    errors on validation documents, and how much each raises the score on average."""
+    out = out or run_dir(spark, "error_terms")
+    spec, ing, train = _prepare(spark, folder, out)
+    name = "class_weight_balanced"
+    fitted = fit_text_models(spark, ing, train, spec, {name: True}, out)
+    weights = write_parquet(coefficients(spark, fitted, name), f"{out}/coefficients")
+    valid = split.validation_rows(ing, spec)
+    # A document whose rows disagree on a label can be an error of either kind.
+    truth = valid.groupBy(spec.id_col).agg(
+        F.array(*[F.min(lab) for lab in spec.labels]).alias("low"), F.array(*[F.max(lab) for lab in spec.labels]).alias("high"))
+    probs = document_probabilities(fitted, truth.select(spec.id_col), [name])
+    errors = []
+    for k, label in enumerate(spec.labels):
+        if k not in fitted.constant[name]:
+            prob = F.element_at("prob", k + 1)
+            errors += [F.when((prob >= 0.5) & (F.element_at("low", k + 1) == 0), F.lit(f"{label}:false_positive")),
+                       F.when((prob < 0.5) & (F.element_at("high", k + 1) == 1), F.lit(f"{label}:false_negative"))]
+    found = probs.join(truth, spec.id_col).select(spec.id_col, F.array_compact(F.array(*errors).cast("array<string>")).alias("errors"))
+    terms = found.filter(F.size("errors") > 0).join(fitted.vectors, spec.id_col).select(
+        "errors", F.inline(F.arrays_zip(F.col("indices").alias("term_index"), F.col("values").alias("value"))))
+    sums = terms.select(F.explode("errors").alias("error"), "term_index", "value").groupBy("error", "term_index").agg(
+        F.count(F.lit(1)).alias("error_count"), F.avg("value").alias("mean_value"))
+    named = sums.select(F.split_part("error", F.lit(":"), F.lit(1)).alias("label"),
+                        F.split_part("error", F.lit(":"), F.lit(2)).alias("error_type"), "term_index", "error_count", "mean_value")
+    return named.join(weights, ["label", "term_index"]).select(
+        "label", "error_type", "term", "error_count", (F.col("mean_value") * F.col("coefficient")).alias("mean_contribution"))
 
 
 def _prepare(spark: SparkSession, folder: str, out: str):

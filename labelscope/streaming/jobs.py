@@ -6,14 +6,12 @@ and starting it again with the same folders neither loses nor repeats rows.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelscope.operators import features, logreg
 from labelscope.operators import ingest as I
 from labelscope.operators import scores as S
-from labelscope.plans.training import TextModels
+from labelscope.operators.text_model import TextModel, score_texts
 from labelscope.spec import LabelSpec
 from labelscope.streaming.sinks import commit_batch, read_batches, read_latest_batch, table_stream
 
@@ -34,53 +32,19 @@ def run_ingest(spark: SparkSession, folder: str, spec: LabelSpec, target: str, c
     return spark.read.parquet(target)
 
 
-def row_vectors(rows: DataFrame, idf: DataFrame, key: str, spec: LabelSpec) -> DataFrame:
-    """TF-IDF vector of each row's own cleaned text: (key, indices, values), unit length."""
-    counts = features.row_term_counts(rows, f"{spec.text_col}_clean", [key])
-    raw = counts.join(F.broadcast(idf), "term").select(key, "term_index", (F.col("n") * F.col("idf")).alias("raw"))
-    entries = F.array_sort(F.collect_list(F.struct("term_index", "raw")))
-    grouped = raw.groupBy(key).agg(entries.alias("_e"))
-    norm = F.sqrt(F.aggregate(F.col("_e.raw"), F.lit(0.0), lambda a, x: a + x * x))
-    return grouped.select(key, F.col("_e.term_index").alias("indices"),
-                          F.transform(F.col("_e.raw"), lambda x: x / norm).alias("values"))
-
-
-def score_rows(batch: DataFrame, fitted: TextModels, idf: DataFrame, name: str) -> DataFrame:
-    """(comment_id, posted_at, probs, preds) for each row of a batch, pred = prob > 0.5."""
-    spec = fitted.spec
-    rows = batch.withColumn("_row", F.monotonically_increasing_id())
-    vecs = row_vectors(rows, idf, "_row", spec)
-    docs = rows.select("_row", spec.id_col, "posted_at").join(vecs, "_row", "left").select(
-        "_row", spec.id_col, "posted_at",
-        F.coalesce("indices", F.array().cast("array<int>")).alias("indices"),
-        F.coalesce("values", F.array().cast("array<double>")).alias("values"),
-    )
-    W = np.nan_to_num(fitted.models[name], nan=0.0)
-    scored = logreg.score_logistic(docs, ["_row", spec.id_col, "posted_at"], W)
-    probs = []
-    for k in range(spec.k):
-        if k in fitted.constant[name]:
-            probs.append(F.lit(fitted.constant[name][k]))
-        else:
-            probs.append(F.lit(1.0) / (F.lit(1.0) + F.exp(-F.element_at("logits", k + 1))))
-    out = scored.select(spec.id_col, "posted_at", F.array(*probs).alias("probs"))
-    return out.withColumn("preds", S.predict(F.col("probs"), 0.5, True))
-
-
 SCORED_SCHEMA = "comment_id string, posted_at timestamp, probs array<double>, preds array<int>"
 
 
-def run_scoring(spark: SparkSession, folder: str, fitted: TextModels, idf: DataFrame, name: str,
-                target: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def run_scoring(spark: SparkSession, folder: str, model: TextModel, target: str,
+                checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Score comments arriving as a stream with a model fixed before the stream starts;
     each micro-batch is committed once into ``target``."""
-    spec = fitted.spec
+    spec = model.spec
     schema = spark.read.parquet(f"{folder.rstrip('/')}/comments.parquet").schema
     stream = I.ingest(table_stream(spark, folder, "comments", schema, max_files_per_trigger), spec)
-    idf = idf.cache()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(score_rows(batch, fitted, idf, name), target, batch_id)
+        commit_batch(score_texts(batch, model), target, batch_id)
 
     q = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(
         availableNow=True).start()
