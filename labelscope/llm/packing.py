@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -30,11 +31,32 @@ RANK_SHARDS = 64
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def load_encoding(path: str) -> tiktoken.Encoding:
-    """The tokenizer of a rank file (base64 token and rank per line), without special tokens."""
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+# White space as the tokenizer sees it, in runs longer than its pattern can look past.
+LONG_RUN = 100_000
+LONG_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_RUN)
+
+
+class ByteTokenizer:
+    """The tokenizer of a rank file (base64 token and rank per line).  Special tokens in a text are ordinary text."""
+
+    def __init__(self, path: str):
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.words, self.blanks = (
+            tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+            for pattern in (SPLIT_PATTERN, r"\s+")
+        )
+
+    def encode(self, text: str) -> list[int]:
+        """The ids of a whole text.  Very long runs of white space are one word each, but for a last blank that
+        belongs to what follows; they are encoded apart, since the split pattern would overflow on them."""
+        ids: list[int] = []
+        at = 0
+        for run in LONG_BLANKS.finditer(text) if len(text) >= LONG_RUN else ():
+            end = run.end() if run.end() == len(text) else run.end() - 1
+            ids += self.words.encode_ordinary(text[at:run.start()]) + self.blanks.encode_ordinary(text[run.start():end])
+            at = end
+        return ids + self.words.encode_ordinary(text[at:])
 
 
 def pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
@@ -45,11 +67,11 @@ def pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> Da
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(tokenizer_path)
+        tokenizer = ByteTokenizer(tokenizer_path)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), END_OF_DOCUMENT], dtype="<u4")
+                ids = np.array([*tokenizer.encode(text.as_py() or ""), END_OF_DOCUMENT], dtype="<u4")
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 rows += [
                     (doc_id, i, start, end - start, zlib.crc32(ids[start:end].tobytes()))

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from labelscope.llm.packing import pack_documents, packed_documents, plan_packing
+from labelscope.llm.packing import ByteTokenizer, pack_documents, packed_documents, plan_packing
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
@@ -55,6 +55,13 @@ def test_odd_texts_come_back_whole(spark, tokenizer):
     assert pack_documents(spark, df.where("false"), RANKS).collect() == []
 
 
+def test_very_long_blank_runs_are_tokenised_exactly(tokenizer):
+    own = ByteTokenizer(RANKS)
+    for run in (" " * 1_500_000, "\n" * 1_200_000, "\u3000 " * 60_000):
+        for text in (run, f"a{run}", f"{run}b", f"x  {run}.y{run}\x1c", f"{run}\n1"):
+            assert own.encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_stored_documents_are_packed_densely(spark, sf001, tokenizer):
     texts = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()]
     sequences, tokens = check(packed_documents(spark, sf001, FOLDER).collect(), texts, tokenizer, 2048)
