@@ -62,11 +62,8 @@ def find_credentials(spark: SparkSession, docs: DataFrame, scope: int = SCOPE) -
         .withColumn(row, F.monotonically_increasing_id()).drop("text"),
         "credentials",
     )
-    keys = F.transform(
-        F.filter("spans", lambda s: s["kind"] == "access"),
-        lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit("identifier").alias("kind"), s["value"].alias("value")),
-    )
-    every = found.where(F.size(parts) > 1).select(F.col(row).alias("row"), F.explode(F.concat(F.col(parts), keys)).alias("part")).select("row", "part.*")
+    # Clear spans take part too: as identifiers, if they are access keys, and to rule out what they overlap.
+    every = found.where(F.size(parts) > 1).select(F.col(row).alias("row"), F.explode(F.concat(F.col(parts), F.col("spans"))).alias("part")).select("row", "part.*")
 
     def cells(low: Column, high: Column) -> Column:
         return F.explode(F.sequence(F.floor(low / scope), F.floor(high / scope)))
@@ -75,20 +72,19 @@ def find_credentials(spark: SparkSession, docs: DataFrame, scope: int = SCOPE) -
     others = every.where("kind <> 'secret'").select(
         "row", F.col("kind").alias("other"), F.col("start").alias("from"), F.col("end").alias("to"), cells(F.col("start"), F.col("end")).alias("cell")
     )
+    serves = F.when(F.col("other") == "access", "identifier").when(F.col("other").isin("identifier", "endpoint"), F.col("other"))
+    overlaps = ~F.col("other").isin("identifier", "endpoint") & (F.col("from") < F.col("end")) & (F.col("to") > F.col("start"))
     linked = (
         secrets.join(others, ["row", "cell"])
         .where((F.col("from") <= F.col("end") + scope) & (F.col("to") >= F.col("start") - scope))
-        .groupBy("row", "start", "end", "value").agg(F.min("other").alias("first"), F.max("other").alias("last"))
-        .where("first <> last")
+        .groupBy("row", "start", "end", "value")
+        .agg(F.min(serves).alias("first"), F.max(serves).alias("last"), F.max(overlaps).alias("known"))
+        .where("first <> last and not known")
         .groupBy(F.col("row").alias(row))
         .agg(F.collect_list(F.struct("start", "end", F.lit("linked").alias("kind"), "value")).cast(SPANS).alias(parts))
     )
-    apart = F.filter(
-        F.coalesce(linked[parts], no_spans()),
-        lambda t: ~F.exists(found["spans"], lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])),
-    )
     return found.join(linked, row, "left").select(
-        *(found[c] for c in docs.columns if c != "text"), in_order(F.concat(found["spans"], apart), KINDS).alias("spans")
+        *(found[c] for c in docs.columns if c != "text"), in_order(F.concat(found["spans"], F.coalesce(linked[parts], no_spans())), KINDS).alias("spans")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelscope.llm.spans import SPANS, count_kind, in_order, match_spans, no_spans, replaced, written
+from labelscope.llm.spans import SPANS, count_kind, in_order, match_spans, no_spans, replaced, surroundings, written
 from labelscope.llm.tables import free_name, read_table, stored
 
 # The kinds in the order in which spans with one start are listed.
@@ -66,28 +66,20 @@ def find_personal_data(
     docs = docs.drop("spans")
     text = F.coalesce("text", F.lit(""))
     found = docs.withColumn("spans", base_spans(text)).withColumn(row, F.monotonically_increasing_id())
-    padded = F.concat(F.lit(" "), text, F.lit(" "))
-    around = F.transform(
-        "spans",
-        lambda s: F.struct(
-            F.greatest(s["start"] - REACH, F.lit(0)).alias("at"),
-            F.substring(padded, F.greatest(s["start"] - REACH, F.lit(0)) + 1, s["end"] - s["start"] + 2 * REACH).alias("window"),
-        ),
-    )
-    found = stored(spark, found.withColumn(near, around), "personal-data")
+    found = stored(spark, found.withColumn(near, surroundings(text, F.col("spans"), REACH)), "personal-data")
 
     entities = found.select(F.col(row).alias("row"), F.explode(F.arrays_zip(F.col("spans").alias("span"), F.col(near).alias("near"))).alias("e")).select(
         "row", F.concat_ws(":", "e.span.kind", F.lower("e.span.value")).alias("entity"), "e.span", "e.near"
     )
-    beside = (
+    around = (
         entities.withColumn("word", F.explode(match_spans(F.col("near.window"), TERM, "term")))
         .select(
             "row", "entity", F.lower("word.value").alias("term"), F.xxhash64("near.window").alias("context"),
             (F.col("near.at") + F.col("word.start") - 1).alias("start"), (F.col("near.at") + F.col("word.end") - 1).alias("end"),
             F.col("span.start").alias("from"), F.col("span.end").alias("to"),
         )
-        .where("end <= from or start >= to")
     )
+    beside, inside = around.where("end <= from or start >= to"), around.where("end > from and start < to")
     together = (
         beside.groupBy("entity", "term", "context").agg(F.count_distinct("row").alias("n"))
         .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("contexts"), F.sum("n").alias("n_both"))
@@ -105,17 +97,14 @@ def find_personal_data(
     )
     terms = (
         beside.join(revealing, ["entity", "term"])
+        .join(inside.select("row", "start", "end").distinct(), ["row", "start", "end"], "left_anti")
         .groupBy("row", "start", "end").agg(F.max("value").alias("value"))
         .groupBy(F.col("row").alias(row))
         .agg(F.collect_list(F.struct("start", "end", F.lit("term").alias("kind"), "value")).cast(SPANS).alias(near))
     )
     terms = stored(spark, terms, "revealing-terms")
-    apart = F.filter(
-        F.coalesce(terms[near], no_spans()),
-        lambda t: ~F.exists(found["spans"], lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])),
-    )
     return found.join(terms, row, "left").select(
-        *(found[c] for c in docs.columns), in_order(F.concat(found["spans"], apart), KINDS).alias("spans")
+        *(found[c] for c in docs.columns), in_order(F.concat(found["spans"], F.coalesce(terms[near], no_spans())), KINDS).alias("spans")
     )
 
 
