@@ -9,6 +9,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from labelscope.operators import compare as C
 from labelscope.operators import errors as A
 from labelscope.operators import evaluation as E
 from labelscope.operators import scores as S
@@ -162,3 +163,52 @@ def test_length_bands(scored):
     rows = A.length_band_errors(scored, SPEC).collect()
     assert len(rows) == 1 and rows[0]["length_band"] == "short" and rows[0]["comment_count"] == 8
     assert close(rows[0]["exact_match_accuracy"], "1/2") and close(rows[0]["micro_f1"], "10/17")
+
+
+def test_partial_miss_examples(spark):
+    probs = [("9", 0.2), ("10", 0.2), ("1", 0.4), ("2", 0.3), ("3", 0.7)]
+    df = spark.createDataFrame(
+        [("m", i, "t", "t", [1, 1, 0], [0.9, p, 0.1]) for i, p in probs] + [("m", "4", "t", "t", [1, 1, 1], [0.4, 0.1, 0.1])],
+        "model string, comment_id string, comment_text_clean string, comment_text_original string, y array<int>, prob array<double>")
+    rows = A.partial_miss_examples(df.withColumn("pred", S.predict(F.col("prob"), 0.5, False)), SPEC, k=3).collect()
+    # Lowest probability first, ties by id as text; a comment whose parent label was missed too is no partial miss.
+    assert sorted((r["rank"], r["comment_id"], r["specific_label_probability"]) for r in rows) == [
+        (1, "10", 0.2), (2, "9", 0.2), (3, "2", 0.3)]
+    assert {(r["missed_label"], r["true_labels"], r["predicted_labels"]) for r in rows} == {("b", "a, b", "a")}
+
+
+def test_representative_errors(spark, scored):
+    rows = A.representative_errors(A.error_rows(scored, SPEC), SPEC, k=1).collect()
+    assert {(r["label"], r["error_type"], r["comment_id"], r["predicted_probability"]) for r in rows} == {
+        ("a", "false_positive", "2", 0.6), ("a", "false_negative", "7", 0.3), ("b", "false_positive", "7", 0.6),
+        ("b", "false_negative", "6", 0.3), ("c", "false_negative", "7", 0.1)}
+    errs = spark.createDataFrame([("m", i, "a", "false_positive", p, "t", "", "a") for i, p in (("1", 0.6), ("2", 0.9), ("10", 0.9))],
+                                 "model string, comment_id string, label string, error_type string, prob double, "
+                                 "comment_text string, true_labels string, predicted_labels string")
+    got = A.representative_errors(errs, SPEC, k=2).collect()
+    assert sorted((r["rank"], r["comment_id"]) for r in got) == [(1, "10"), (2, "2")]
+
+
+def test_compare_groups(scored):
+    g = by_label(A.compare_groups(scored), "group")
+    assert set(g) == {"single_label", "multi_label"}
+    assert close(g["single_label"]["micro_f1"], "4/5") and close(g["multi_label"]["micro_recall"], "3/7")
+    assert close(g["multi_label"]["false_negative_comment_rate"], "2/3") and g["single_label"]["comment_count"] == 3
+
+
+def test_compare_overall(scored, cells):
+    row = C.compare_overall(E.confusion_counts(cells), scored, E.roc_auc(cells)).collect()[0]
+    want = {"micro_f1": "10/17", "macro_f1": "4/9", "weighted_f1": "8/15", "hamming_loss": "7/24",
+            "exact_match_accuracy": "1/2", "macro_roc_auc": "287/360", "average_predicted_labels": "7/8"}
+    assert all(close(row[name], value) for name, value in want.items()) and set(row.asDict()) == {"model", *want}
+
+
+def test_merged_results_and_model_order(spark):
+    first = spark.createDataFrame([("a", 1, 0.1), ("b", 2, 0.2)], "model string, n int, average_predicted_labels double")
+    later = spark.createDataFrame([("b", 5, "x"), ("z", 3, "x"), ("c", 4, "x")], "model string, n int, other string")
+    merged = C.merge_results([first, later], ["model"])
+    assert merged.columns == ["model", "n"]
+    assert {tuple(r) for r in merged.collect()} == {("a", 1), ("b", 5), ("z", 3), ("c", 4)}
+    registry = spark.createDataFrame([("z", 1), ("b", 2), ("a", None)], "model string, display_order int")
+    assert [tuple(r) for r in C.order_models(merged, registry).collect()] == [("z", 3, 1), ("b", 5, 2), ("a", 1, 3), ("c", 4, 4)]
+    assert C.order_models(first, registry).columns == ["model", "n", "display_rank"]
