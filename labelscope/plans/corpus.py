@@ -80,7 +80,9 @@ def audit_corpus(spark: SparkSession, folder: str, out: str | None = None) -> Da
     spark_rows = [
         missing.select(F.concat(F.lit("missing_"), "column").alias("check"), F.col("missing_count").alias("count")),
         raw.agg(F.count(F.lit(1)).alias("count")).select(F.lit("rows_read").alias("check"), "count"),
-        complete.agg(F.count(F.lit(1)).alias("count")).select(F.lit("rows_kept").alias("check"), "count"),
+        # Every complete row has one value of the first label, so the domain knows their number.
+        domain.filter("label_pos = 0").agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("count")).select(
+            F.lit("rows_kept").alias("check"), "count"),
         domain.agg(F.count_if(~F.col("is_valid")).alias("count")).select(F.lit("invalid_label_values").alias("check"), "count"),
         corrupted.agg(F.count(F.lit(1)).alias("count")).select(F.lit("corrupted_text").alias("check"), "count"),
         dups.select("check", "count"),
