@@ -212,3 +212,59 @@ def test_merged_results_and_model_order(spark):
     registry = spark.createDataFrame([("z", 1), ("b", 2), ("a", None)], "model string, display_order int")
     assert [tuple(r) for r in C.order_models(merged, registry).collect()] == [("z", 3, 1), ("b", 5, 2), ("a", 1, 3), ("c", 4, 4)]
     assert C.order_models(first, registry).columns == ["model", "n", "display_rank"]
+
+
+def test_classification_report(cells, scored):
+    rows = by_label(E.classification_report(E.confusion_counts(cells), scored), "row_name")
+    want = {"a": ("3/4", "3/5", "2/3", 5), "b": ("2/3", "2/3", "2/3", 3), "c": (0, 0, 0, 2), "micro avg": ("5/7", "1/2", "10/17", 10),
+            "macro avg": ("17/36", "19/45", "4/9", 10), "weighted avg": ("23/40", "1/2", "8/15", 10),
+            "samples avg": ("1/2", "5/12", "7/16", 10)}
+    assert set(rows) == set(want)
+    for name, (precision, recall, f1, support) in want.items():
+        r = rows[name]
+        assert close(r["precision"], precision) and close(r["recall"], recall) and close(r["f1"], f1) and r["support"] == support
+
+
+def test_overall_and_extended_metrics(cells, scored):
+    counts = E.confusion_counts(cells)
+    got = {r["metric"]: r["value"] for r in E.overall_metrics(counts, scored, cells).collect()}
+    want = {"micro_f1": "10/17", "macro_f1": "4/9", "weighted_f1": "8/15", "hamming_loss": "7/24",
+            "subset_accuracy_exact_match": "1/2", "micro_roc_auc": "23/28", "macro_roc_auc": "287/360"}
+    assert set(got) == set(want) and all(close(got[name], value) for name, value in want.items())
+    auc = E.roc_auc(cells)
+    extended = by_label(E.per_label_metrics_extended(counts, auc.filter("label <> 'c'")))
+    assert close(extended["a"]["roc_auc"], "23/30") and close(extended["a"]["f1"], "2/3") and extended["c"]["roc_auc"] is None
+
+
+def test_threshold_report(spark, cells):
+    thresholds = spark.createDataFrame([("a", 0.3), ("c", 0.1)], "label string, threshold double")
+    r = by_label(T.threshold_report(cells, thresholds))
+    assert [r[x]["selected_threshold"] for x in "abc"] == [0.3, 0.5, 0.1]
+    assert close(r["a"]["default_f1"], "2/3") and close(r["a"]["tuned_precision"], "5/7") and r["a"]["tuned_recall"] == 1.0
+    assert close(r["b"]["tuned_f1"], "2/3") and r["c"]["default_f1"] == 0.0 and close(r["c"]["tuned_f1"], "4/7")
+
+
+def test_prediction_table_and_error_files(spark, scored, tmp_path):
+    row = by_label(S.prediction_table(scored, SPEC), "comment_id")["6"]
+    assert tuple(row) == ("m", "6", "text 6", 1, 1, 0.7, 1, 0, 0.3, 1, 0, 0.2, 3, 1, True, False)
+    errors, path = A.error_rows(scored, SPEC), str(tmp_path / "errors")
+    A.write_error_files(errors, path)
+    back = A.read_error_files(spark, path, SPEC).select(*errors.columns)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, errors.collect()))
+    assert (tmp_path / "errors" / "model=m" / "error_type=false_positive" / "label=a").is_dir()
+
+
+def test_logits_to_scores(spark):
+    df = spark.createDataFrame([("m", "validation", "1", [0.0, -800.0, None]), ("m", "validation", "2", None)],
+                               "model string, split string, comment_id string, logits array<double>")
+    rows = S.logits_to_scores(df, SPEC).collect()
+    assert [(r["comment_id"], r["probs"], r["preds"]) for r in rows] == [("1", [0.5, 0.0, None], [1, 0, None])]
+
+
+def test_chart_tables(spark):
+    registry = spark.createDataFrame([("z", 1), ("m", 2), ("a", None)], "model string, display_order int")
+    overall = spark.createDataFrame([("m", 0.5, 0.4), ("a", 0.1, 0.1)], "model string, micro_f1 double, macro_f1 double")
+    assert [tuple(r) for r in C.f1_by_model(overall, registry).collect()] == [("z", 1, None, None), ("m", 2, 0.5, 0.4)]
+    recall = spark.createDataFrame([("m", "a", 0.9), ("m", "b", 0.25), ("m", "c", 0.5)], "model string, label string, recall double")
+    assert [tuple(r) for r in C.metric_matrix(recall, "label", "recall", SPEC, registry).collect()] == [
+        ("z", 1, None, None), ("m", 2, 0.25, 0.5)]
