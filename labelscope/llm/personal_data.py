@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labelscope.llm.spans import SPANS, count_kind, in_order, match_spans, no_spans, replaced, surroundings, written
+from labelscope.llm.spans import SPANS, bound, count_kind, in_order, match_spans, no_spans, replaced, written
 from labelscope.llm.tables import free_name, read_table, stored
 
 # The kinds in the order in which spans with one start are listed.
@@ -22,10 +22,11 @@ IP_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(?:\.0*(?:25[0-5]|2[0-4][0-9
 BREAK = r"\x00-/:-@\[-`{-\x7f"
 TERM = rf"(?<=[{BREAK}])[^{BREAK}]{{3,}}+(?=[{BREAK}])"
 
-MIN_CONTEXTS = 3
 GENERALISE_FROM = 0.7
 REMOVE_FROM = 0.9
+# Characters from an entity after which standing near it counts half, and words on each side that make up a passage.
 REACH = 80
+PASSAGE = 8
 
 
 def base_spans(text: Column) -> Column:
@@ -44,67 +45,94 @@ def base_spans(text: Column) -> Column:
     )
 
 
+def words_near(holders: DataFrame) -> DataFrame:
+    """All words outside the ``spans`` of texts: ``row, term, start, end``, the characters to the nearest span as
+    ``distance``, and a hash of the words around it as ``passage``."""
+
+    def with_passages(found: Column) -> Column:
+        return bound(
+            found["value"],
+            lambda values: F.transform(
+                found,
+                lambda w, i: F.struct(
+                    (w["start"] - 1).alias("start"), (w["end"] - 1).alias("end"), F.lower(w["value"]).alias("term"),
+                    F.xxhash64(F.slice(values, F.greatest(i + 1 - PASSAGE, F.lit(1)), F.lit(2 * PASSAGE + 1))).alias("passage"),
+                ),
+            ),
+        )
+
+    padded = F.concat(F.lit(" "), "text", F.lit(" "))
+    words = holders.select("row", F.explode(bound(match_spans(padded, TERM, "term"), with_passages)).alias("w")).select("row", "w.*")
+    spans = holders.select("row", F.explode("spans").alias("s")).select("row", "s.start", "s.end")
+    both = words.unionByName(spans, allowMissingColumns=True)
+    is_span, by_row = F.col("term").isNull(), Window.partitionBy("row")
+    before = F.max(F.when(is_span, F.col("end"))).over(by_row.orderBy("start"))
+    after = F.min(F.when(is_span, F.col("start"))).over(by_row.orderBy(F.desc("start")))
+    # A word that overlaps a span has a negative distance.
+    return both.withColumn("distance", F.least(F.col("start") - before, after - F.col("end"))).where(~is_span & (F.col("distance") >= 0))
+
+
 def find_personal_data(
     spark: SparkSession,
     docs: DataFrame,
-    min_contexts: int = MIN_CONTEXTS,
     generalise_from: float = GENERALISE_FROM,
     remove_from: float = REMOVE_FROM,
 ) -> DataFrame:
     """All rows and columns of ``docs`` (with a column ``text``) and ``spans``: personal data in every whole text.
 
-    Each address or number found is a protected entity.  Words within ``REACH`` characters of it may reveal it.
+    Each address or number found is a protected entity, and any word of a document that holds it may reveal it.
     How strongly a term t reveals an entity e follows from the corpus: with n(x) the number of documents that
-    hold x, and N all documents, disclosure is log(N n(t,e) / n(t) n(e)) / log(N / n(e)): 1 if t occurs only
-    beside e, 0 if the two are independent.  From ``generalise_from`` on a term is a span of kind ``term``
-    whose value is ``generalise``, from ``remove_from`` on ``remove``.  A term counts only if it stands beside
-    the entity in ``min_contexts`` different surroundings, so that copies of one passage are no evidence.
+    hold x, and N all documents, disclosure is log(N p n(t,e) / n(t) n(e)) / log(N / n(e)): 1 if t occurs only
+    with e, 0 if the two are independent.  From ``generalise_from`` on a term is a span of kind ``term``
+    whose value is ``generalise``, from ``remove_from`` on ``remove``.
+
+    The factor p = s / (s + 1) smooths the estimate, where s is the evidence.  Each further passage that t shares
+    with e adds 1; copies of a passage do not.  The first passage holds many words that have nothing to do
+    with e, so it counts 1 beside personal data and less with the distance, half of it after ``REACH`` characters.
+    Entities found in the same documents, such as one person's address and phone number, are rated as one.
 
     A null text counts as empty.  Repeated rows are judged alike.  If ``docs`` has a column ``spans``, it is replaced.
     """
-    row, near = free_name(docs, "row_number"), free_name(docs, "surroundings")
+    row, marked = free_name(docs, "row_number"), free_name(docs, "terms")
     docs = docs.drop("spans")
     text = F.coalesce("text", F.lit(""))
     found = docs.withColumn("spans", base_spans(text)).withColumn(row, F.monotonically_increasing_id())
-    found = stored(spark, found.withColumn(near, surroundings(text, F.col("spans"), REACH)), "personal-data")
+    found = stored(spark, found, "personal-data")
+    holders = found.where(F.size("spans") > 0).select(F.col(row).alias("row"), "text", "spans")
 
-    entities = found.select(F.col(row).alias("row"), F.explode(F.arrays_zip(F.col("spans").alias("span"), F.col(near).alias("near"))).alias("e")).select(
-        "row", F.concat_ws(":", "e.span.kind", F.lower("e.span.value")).alias("entity"), "e.span", "e.near"
-    )
-    around = (
-        entities.withColumn("word", F.explode(match_spans(F.col("near.window"), TERM, "term")))
-        .select(
-            "row", "entity", F.lower("word.value").alias("term"), F.xxhash64("near.window").alias("context"),
-            (F.col("near.at") + F.col("word.start") - 1).alias("start"), (F.col("near.at") + F.col("word.end") - 1).alias("end"),
-            F.col("span.start").alias("from"), F.col("span.end").alias("to"),
-        )
+    entities = holders.select("row", F.explode("spans").alias("e")).select("row", F.concat_ws(":", "e.kind", F.lower("e.value")).alias("entity")).distinct()
+    # Entities of the same documents have the same sum of row hashes.
+    held_in = entities.groupBy("entity").agg(
+        F.count(F.lit(1)).alias("n_entity"), F.bit_xor(F.xxhash64("row")).alias("rows"), F.bit_xor(F.xxhash64("row", F.lit(1))).alias("rows_again")
     )
-    beside, inside = around.where("end <= from or start >= to"), around.where("end > from and start < to")
+    group = F.struct("n_entity", "rows", "rows_again").alias("group")
+    groups = entities.join(held_in, "entity").select("row", group).distinct()
+
+    words = stored(spark, words_near(holders), "words-near-personal-data")
+    in_document = words.groupBy("row", "term").agg(F.min("passage").alias("passage"), F.min("distance").alias("distance")).join(groups, "row")
     together = (
-        beside.groupBy("entity", "term", "context").agg(F.count_distinct("row").alias("n"))
-        .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("contexts"), F.sum("n").alias("n_both"))
-        .where(F.col("contexts") >= min_contexts)
+        in_document.groupBy("group", "term", "passage").agg(F.count(F.lit(1)).alias("n"), F.min("distance").alias("distance"))
+        .groupBy("group", "term").agg(F.count(F.lit(1)).alias("passages"), F.sum("n").alias("n_both"), F.min("distance").alias("distance"))
     )
-    words = F.array_distinct(F.split(F.lower("text"), f"[{BREAK}]+"))
-    n_term = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    n_entity = entities.groupBy("entity").agg(F.count_distinct("row").alias("n_entity"))
-    n_all = F.lit(float(found.count()))
-    disclosure = F.log(n_all * F.least("n_both", "n_entity") / (F.col("n_term") * F.col("n_entity"))) / F.log(n_all / F.col("n_entity"))
+    distinct_words = F.array_distinct(F.split(F.lower("text"), f"[{BREAK}]+"))
+    n_term = docs.select(F.explode(distinct_words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    n_all, n_entity = F.lit(float(found.count())), F.col("group.n_entity")
+    evidence = F.col("passages") - 1 + REACH / (REACH + F.col("distance"))
+    disclosure = 1 + F.log(F.col("n_both") / F.col("n_term") * evidence / (evidence + 1)) / F.log(n_all / n_entity)
     revealing = (
-        together.join(n_term, "term").join(n_entity, "entity").where(F.col("n_entity") < n_all)
+        together.where(n_entity < n_all).join(n_term, "term")
         .withColumn("disclosure", disclosure).where(F.col("disclosure") >= generalise_from)
-        .select("entity", "term", F.when(F.col("disclosure") >= remove_from, "remove").otherwise("generalise").alias("value"))
+        .select("group", "term", F.when(F.col("disclosure") >= remove_from, "remove").otherwise("generalise").alias("value"))
     )
+    judged = in_document.join(revealing, ["group", "term"]).groupBy("row", "term").agg(F.max("value").alias("value"))
     terms = (
-        beside.join(revealing, ["entity", "term"])
-        .join(inside.select("row", "start", "end").distinct(), ["row", "start", "end"], "left_anti")
-        .groupBy("row", "start", "end").agg(F.max("value").alias("value"))
+        words.where(F.col("distance") <= REACH).join(judged, ["row", "term"])
         .groupBy(F.col("row").alias(row))
-        .agg(F.collect_list(F.struct("start", "end", F.lit("term").alias("kind"), "value")).cast(SPANS).alias(near))
+        .agg(F.collect_list(F.struct("start", "end", F.lit("term").alias("kind"), "value")).cast(SPANS).alias(marked))
     )
     terms = stored(spark, terms, "revealing-terms")
     return found.join(terms, row, "left").select(
-        *(found[c] for c in docs.columns), in_order(F.concat(found["spans"], F.coalesce(terms[near], no_spans())), KINDS).alias("spans")
+        *(found[c] for c in docs.columns), in_order(F.concat(found["spans"], F.coalesce(terms[marked], no_spans())), KINDS).alias("spans")
     )
 
 
