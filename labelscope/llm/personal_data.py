@@ -45,9 +45,12 @@ def base_spans(text: Column) -> Column:
     )
 
 
-def words_near(holders: DataFrame) -> DataFrame:
-    """All words outside the ``spans`` of texts: ``row, term, start, end``, the characters to the nearest span as
-    ``distance``, and a hash of the words around it as ``passage``."""
+def words_near(holders: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The words outside the ``spans`` of texts: ``row, term, start, end``, the characters to the nearest span as
+    ``distance``, and a hash of the words around it as ``passage``.
+
+    Terms that ``frequent`` (term, n_term) counts in more documents than the text's ``n_limit`` are left out.
+    """
 
     def with_passages(found: Column) -> Column:
         return bound(
@@ -62,7 +65,9 @@ def words_near(holders: DataFrame) -> DataFrame:
         )
 
     padded = F.concat(F.lit(" "), "text", F.lit(" "))
-    words = holders.select("row", F.explode(bound(match_spans(padded, TERM, "term"), with_passages)).alias("w")).select("row", "w.*")
+    words = holders.select("row", "n_limit", F.explode(bound(match_spans(padded, TERM, "term"), with_passages)).alias("w")).select("row", "n_limit", "w.*")
+    too_frequent = (words["term"] == frequent["term"]) & (frequent["n_term"] > words["n_limit"])
+    words = words.join(frequent, too_frequent, "left_anti").drop("n_limit")
     spans = holders.select("row", F.explode("spans").alias("s")).select("row", "s.start", "s.end")
     both = words.unionByName(spans, allowMissingColumns=True)
     is_span, by_row = F.col("term").isNull(), Window.partitionBy("row")
@@ -88,7 +93,8 @@ def find_personal_data(
 
     The factor p = s / (s + 1) smooths the estimate, where s is the evidence.  Each further passage that t shares
     with e adds 1; copies of a passage do not.  The first passage holds many words that have nothing to do
-    with e, so it counts 1 beside personal data and less with the distance, half of it after ``REACH`` characters.
+    with e, so it counts 1 / (1 + (d / ``REACH``)^2), with d the characters between t and the nearest personal data.
+    A revealing term is marked wherever it stands in a document that holds the entity.
     Entities found in the same documents, such as one person's address and phone number, are rated as one.
 
     A null text counts as empty.  Repeated rows are judged alike.  If ``docs`` has a column ``spans``, it is replaced.
@@ -106,18 +112,24 @@ def find_personal_data(
         F.count(F.lit(1)).alias("n_entity"), F.bit_xor(F.xxhash64("row")).alias("rows"), F.bit_xor(F.xxhash64("row", F.lit(1))).alias("rows_again")
     )
     group = F.struct("n_entity", "rows", "rows_again").alias("group")
-    groups = entities.join(held_in, "entity").select("row", group).distinct()
+    groups = stored(spark, entities.join(held_in, "entity").select("row", group).distinct(), "entity-groups")
 
-    words = stored(spark, words_near(holders), "words-near-personal-data")
+    distinct_words = F.array_distinct(F.split(F.lower("text"), f"[{BREAK}]+"))
+    n_term = docs.select(F.explode(distinct_words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    n_term = stored(spark, n_term.where(F.length("term") >= 3), "term-counts")
+    n_all, n_entity = F.lit(float(found.count())), F.col("group.n_entity")
+    # As n(t,e) <= n(e) and p < 1, no term in more documents than this can reach the lower threshold.
+    limit = lambda n: F.pow(n, F.lit(generalise_from)) * F.pow(n_all, F.lit(1 - generalise_from)) * (1 + 1e-9)
+    limits = groups.groupBy("row").agg(limit(F.max(n_entity)).alias("n_limit"))
+    frequent = n_term.where(F.col("n_term") > limit(F.lit(1.0)))
+
+    words = stored(spark, words_near(holders.join(limits, "row"), frequent), "words-near-personal-data")
     in_document = words.groupBy("row", "term").agg(F.min("passage").alias("passage"), F.min("distance").alias("distance")).join(groups, "row")
     together = (
         in_document.groupBy("group", "term", "passage").agg(F.count(F.lit(1)).alias("n"), F.min("distance").alias("distance"))
         .groupBy("group", "term").agg(F.count(F.lit(1)).alias("passages"), F.sum("n").alias("n_both"), F.min("distance").alias("distance"))
     )
-    distinct_words = F.array_distinct(F.split(F.lower("text"), f"[{BREAK}]+"))
-    n_term = docs.select(F.explode(distinct_words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    n_all, n_entity = F.lit(float(found.count())), F.col("group.n_entity")
-    evidence = F.col("passages") - 1 + REACH / (REACH + F.col("distance"))
+    evidence = F.col("passages") - 1 + 1 / (1 + F.pow(F.col("distance") / REACH, 2))
     disclosure = 1 + F.log(F.col("n_both") / F.col("n_term") * evidence / (evidence + 1)) / F.log(n_all / n_entity)
     revealing = (
         together.where(n_entity < n_all).join(n_term, "term")
@@ -126,7 +138,7 @@ def find_personal_data(
     )
     judged = in_document.join(revealing, ["group", "term"]).groupBy("row", "term").agg(F.max("value").alias("value"))
     terms = (
-        words.where(F.col("distance") <= REACH).join(judged, ["row", "term"])
+        words.join(judged, ["row", "term"])
         .groupBy(F.col("row").alias(row))
         .agg(F.collect_list(F.struct("start", "end", F.lit("term").alias("kind"), "value")).cast(SPANS).alias(marked))
     )
