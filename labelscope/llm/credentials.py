@@ -1,4 +1,4 @@
-"""Secrets in texts: passwords, access keys and hashes, and weak ones that stand beside their other parts."""
+"""Secrets in texts: passwords, access keys and hashes, and weak ones that stand beside another part of a login."""
 
 from __future__ import annotations
 
@@ -44,9 +44,9 @@ def find_credentials(spark: SparkSession, docs: DataFrame, scope: int = SCOPE) -
     """All rows and columns of ``docs`` but its ``text``, and ``spans``: secrets in every whole text.
 
     Clear patterns are always reported.  A weak candidate, such as a short password, is reported as ``linked``
-    only if both an account identifier and an endpoint lie within ``scope`` characters of it.  The parts are
-    intervals, joined on the row and on the cells of ``scope`` characters that an interval reaches; an access
-    key id also serves as identifier.  A weak candidate that overlaps a clear one is not repeated.
+    if an account identifier or an endpoint lies within ``scope`` characters of it, but not inside it.  The
+    parts are intervals, joined on the row and on the cells of ``scope`` characters that an interval reaches; an
+    access key id also serves as identifier.  A weak candidate that overlaps a clear one is not repeated.
 
     A null text counts as empty.  If ``docs`` has a column ``spans``, it is replaced.
     """
@@ -63,7 +63,7 @@ def find_credentials(spark: SparkSession, docs: DataFrame, scope: int = SCOPE) -
         "credentials",
     )
     # Clear spans take part too: as identifiers, if they are access keys, and to rule out what they overlap.
-    every = found.where(F.size(parts) > 1).select(F.col(row).alias("row"), F.explode(F.concat(F.col(parts), F.col("spans"))).alias("part")).select("row", "part.*")
+    every = found.where((F.size(parts) > 0) & (F.size(parts) + F.size("spans") > 1)).select(F.col(row).alias("row"), F.explode(F.concat(F.col(parts), F.col("spans"))).alias("part")).select("row", "part.*")
 
     def cells(low: Column, high: Column) -> Column:
         return F.explode(F.sequence(F.floor(low / scope), F.floor(high / scope)))
@@ -72,14 +72,15 @@ def find_credentials(spark: SparkSession, docs: DataFrame, scope: int = SCOPE) -
     others = every.where("kind <> 'secret'").select(
         "row", F.col("kind").alias("other"), F.col("start").alias("from"), F.col("end").alias("to"), cells(F.col("start"), F.col("end")).alias("cell")
     )
-    serves = F.when(F.col("other") == "access", "identifier").when(F.col("other").isin("identifier", "endpoint"), F.col("other"))
+    within = (F.col("from") >= F.col("start")) & (F.col("to") <= F.col("end"))
+    serves = F.col("other").isin("identifier", "endpoint", "access") & ~within
     overlaps = ~F.col("other").isin("identifier", "endpoint") & (F.col("from") < F.col("end")) & (F.col("to") > F.col("start"))
     linked = (
         secrets.join(others, ["row", "cell"])
         .where((F.col("from") <= F.col("end") + scope) & (F.col("to") >= F.col("start") - scope))
         .groupBy("row", "start", "end", "value")
-        .agg(F.min(serves).alias("first"), F.max(serves).alias("last"), F.max(overlaps).alias("known"))
-        .where("first <> last and not known")
+        .agg(F.max(serves).alias("usable"), F.max(overlaps).alias("known"))
+        .where("usable and not known")
         .groupBy(F.col("row").alias(row))
         .agg(F.collect_list(F.struct("start", "end", F.lit("linked").alias("kind"), "value")).cast(SPANS).alias(parts))
     )
