@@ -34,6 +34,9 @@ OTHER_WORDS = frozenset(
 )
 COMMENT_WORDS = frozenset("comment comments disqus replies respond".split())
 ARTICLE, OTHER, COMMENTS = 1, -1, -2
+# Inside an article: under a heading or section whose id, often made from its title, has a word for something else.
+NAMED = 0.5
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 
 
 @dataclass
@@ -41,33 +44,38 @@ class Block:
     text: str
     words: int
     link_words: int
-    place: int
+    place: float
 
     @property
     def link_density(self) -> float:
         return self.link_words / self.words
 
 
-def _place(tag: str, attributes: str, inside: int) -> int:
-    """What the element says about its text: article, something else, reader comments, or nothing (0)."""
+def _place(tag: str, attributes: str, inside: float) -> float:
+    """What the element says about its text: article, something else, reader comments, a doubtful name, or nothing (0)."""
     if tag in ("html", "body"):
         return 0
     named: set[str] = set()
+    titled: set[str] = set()
     for name, *values in ATTRIBUTE.findall(attributes) if attributes.strip(" /") else ():
         value = "".join(values)
         if name.lower() in ("class", "id", "role"):
-            named.update(w.lower() for w in NAME_PART.findall(value))
+            words = {w.lower() for w in NAME_PART.findall(value)}
+            from_title = name.lower() == "id" and inside > 0 and (tag in HEADINGS or tag == "section" and not words <= COMMENT_WORDS)
+            (titled if from_title else named).update(words)
         elif name.lower() == "hidden" or name.lower() == "style" and re.search(r"display\s*:\s*none", value):
             return OTHER
     if named & COMMENT_WORDS:
         return COMMENTS
-    if tag == "header" and inside == ARTICLE:
+    if tag == "header" and inside > 0:
         return 0
     if tag in OTHER_TAGS:
         return OTHER
     if tag in ARTICLE_TAGS or named & ARTICLE_WORDS:
         return ARTICLE
-    return OTHER if named & OTHER_WORDS else 0
+    if named & OTHER_WORDS:
+        return OTHER
+    return NAMED if titled & (OTHER_WORDS | COMMENT_WORDS) else 0
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -78,7 +86,7 @@ def text_blocks(page: str) -> list[Block]:
     """
     blocks: list[Block] = []
     pieces: list[str] = []
-    open_tags: list[tuple[str, int]] = []
+    open_tags: list[tuple[str, float]] = []
     place, links, link_words, at = 0, 0, 0, 0
 
     def add(text: str) -> None:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from labelscope.llm.html_blocks import Block, text_blocks
 from labelscope.llm.tables import read_table
 
-# Labelled blocks, one per line: what the enclosing element says (1 article, 0 nothing, -1 something else,
-# -2 reader comments); words and link density of the block, of the block before and of the one after; and
+# Labelled blocks, one per line: what the enclosing element says (1 article, 0.5 article, but named
+# like something else, 0 nothing, -1 something else, -2 reader comments); words and link density of the block, of the block before and of the one after; and
 # whether it is article text.
 LABELLED_BLOCKS = """
  1   8 0.0   6 1.0  60 0.0  1
@@ -28,6 +28,18 @@ LABELLED_BLOCKS = """
  1   1 0.0   1 0.0   1 0.0  1
  1   6 0.5   2 1.0   2 1.0  1
  1   2 0.0  90 0.0   0 0.0  1
+.5  60 0.0   2 0.0  45 0.1  1
+.5 120 0.1  60 0.0   0 0.0  1
+.5   2 0.0  60 0.0  50 0.0  1
+.5   1 0.0  40 0.0   9 0.0  1
+.5   6 0.0   2 0.0   3 0.0  1
+.5  25 0.2  70 0.0   2 0.0  1
+.5   9 0.4   1 0.0  30 0.0  1
+.5   6 1.0   2 0.0   5 1.0  0
+.5   4 1.0   6 1.0  60 0.0  0
+.5  12 0.9   8 1.0   7 1.0  0
+.5  30 0.8  60 0.0   0 0.0  0
+.5   2 0.0  60 0.0   6 1.0  0
 -1   1 1.0   0 0.0   1 1.0  0
 -1   2 1.0   1 1.0   1 1.0  0
 -1   9 0.0   1 1.0   8 0.0  0

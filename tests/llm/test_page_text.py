@@ -25,6 +25,15 @@ def test_unmarked_page_is_told_by_words_and_links():
     assert main_text(page) == f"The title {LONG} {LONG} more"
 
 
+def test_sections_named_after_their_titles():
+    links = "".join(f'<li><a href="/{i}">Another article {i}</a></li>' for i in range(3))
+    page = f"""<article><h1>Title</h1><p>{LONG}</p><section id="related-work"><h2>Related work</h2><p>{LONG}</p><p>Short one.</p></section>
+    <h2 id="privacy">Privacy</h2><p>{LONG}</p><section id="comments-in-python"><h2>Comments</h2><p>{LONG}</p></section>
+    <section id="related-articles"><h2>Read on</h2><ul>{links}</ul></section><section id="comments"><p>I say: {LONG}</p></section>
+    <div class="related">{LONG}</div></article>"""
+    assert main_text(page) == f"Title {LONG} Related work {LONG} Short one. Privacy {LONG} Comments {LONG}"
+
+
 def test_broken_markup():
     assert main_text("<nav><a>Home</a><article><p>1 < 2 and <b>bold</p><script>never closed <p>x") == "1 < 2 and bold"
     assert main_text("<article>" + '<p class="x>' * 3000 + "</article>") == main_text("<article><p") == main_text(None) == ""
