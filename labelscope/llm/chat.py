@@ -22,10 +22,10 @@ def _said(**columns: str) -> Column:
     return F.array(*(F.struct(F.lit(role).alias("role"), F.col(c).alias("text")) for role, c in columns.items()))
 
 
-def _listed(column: str, role: str, text: str) -> Column:
+def _listed(column: str, role: str, *texts: str) -> Column:
     names = F.create_map(*(F.lit(x) for pair in SPEAKERS.items() for x in pair))
     speaker = lambda t: F.coalesce(names[t[role]], t[role]) if role == "from" else t[role]
-    return F.transform(column, lambda t: F.struct(speaker(t).alias("role"), t[text].alias("text")))
+    return F.transform(column, lambda t: F.struct(speaker(t).alias("role"), F.coalesce(*(t[text] for text in texts)).alias("text")))
 
 
 # Each known layout: the field paths that a record fills, and the turns they make.
@@ -40,6 +40,7 @@ LAYOUTS = {
     ),
     ("messages.role", "messages.content"): lambda: _listed("messages", "role", "content"),
     ("messages.role", "messages.text"): lambda: _listed("messages", "role", "text"),
+    ("messages.role", "messages.content", "messages.text"): lambda: _listed("messages", "role", "content", "text"),
     ("conversations.from", "conversations.value"): lambda: _listed("conversations", "from", "value"),
 }
 KNOWN_PATHS = frozenset(path for layout in LAYOUTS for path in layout)
@@ -63,10 +64,31 @@ def fingerprint(paths) -> str:
 
 
 def layout_fingerprint(df: DataFrame) -> Column:
-    """The fingerprint of the known field paths that each row fills; other columns do not count."""
+    """The fingerprint of the known field paths that each row fills; other columns do not count.
+
+    A list of turns that is not empty wins over all other columns, an empty one only counts if they are null.
+    Where the schema has two fields for the text of a turn, a row fills those that some turn of its list fills.
+    """
     known = sorted(p for p in field_paths(df.schema) if p in KNOWN_PATHS)
-    filled = [F.when(F.col(p.split(".")[0]).isNotNull(), F.lit(p)) for p in known]
-    return F.sha2(F.concat_ws("\n", *filled), 256)
+    lists = [c for c in ("messages", "conversations") if any(p[0].startswith(f"{c}.") and set(p) <= set(known) for p in LAYOUTS)]
+    plain = [p for p in known if p.split(".")[0] not in lists]
+    source = F.coalesce(
+        *(F.when(F.size(c) > 0, F.lit(c)) for c in lists),
+        *(F.when(F.col(p.split(".")[0]).isNotNull(), F.lit("")) for p in plain),
+        *(F.when(F.col(c).isNotNull(), F.lit(c)) for c in lists), F.lit(""),
+    )
+
+    def fills(path: str) -> Column:
+        column, _, field = path.partition(".")
+        if column not in lists:
+            return (source == "") & F.col(column).isNotNull()
+        texts = [p.partition(".")[2] for p in known if p in ("messages.content", "messages.text")]
+        if column != "messages" or field not in texts or len(texts) == 1:
+            return source == column
+        has = lambda name: F.exists(column, lambda t: t[name].isNotNull())
+        return (source == column) & (has(field) if field != texts[0] else has(field) | ~F.coalesce(has(texts[1]), F.lit(False)))
+
+    return F.sha2(F.concat_ws("\n", *(F.when(fills(p), F.lit(p)) for p in known)), 256)
 
 
 def canonical_turns(df: DataFrame) -> Column:

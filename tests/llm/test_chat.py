@@ -47,6 +47,23 @@ def test_layouts_become_the_same_turns(spark, tmp_path):
     assert got[5] == [("user", "q\n\nmore"), ("assistant", "a")] and got[6] is None and got[7] == []
 
 
+def test_mixed_lists_and_extra_columns(spark, tmp_path):
+    """Made-up records whose lists name their texts differently, or stand beside other filled columns."""
+    said = lambda *names: [{"role": r, n: t} for r, t, n in zip(("user", "assistant"), "qa", names)]
+    records = [
+        {"messages": said("content", "content")}, {"messages": said("text", "text")}, {"messages": said("content", "text")},
+        {"messages": said("text", "text"), "prompt": "x", "system": "y"},
+        {"conversations": [{"from": "human", "value": "q"}, {"from": "gpt", "value": "a"}], "prompt": "x", "messages": []},
+        {"prompt": "q", "completion": "a", "messages": []}, {"messages": []}, {"messages": [{"role": "user"}]},
+    ]
+    path = tmp_path / "records.json"
+    path.write_text("\n".join(json.dumps({"n": i, **r}) for i, r in enumerate(records)))
+    chats = format_chats(spark.read.json(str(path)))
+    got = {r.n: r.turns and [tuple(t) for t in r.turns] for r in chats.select("n", read_turns(F.col("formatted")).alias("turns")).collect()}
+    assert all(got[i] == [("user", "q"), ("assistant", "a")] for i in range(6)), got
+    assert got[6] == [] and got[7] == [("user", "")]
+
+
 def test_no_control_string_survives_inside_a_text(spark):
     df = spark.createDataFrame([("".join(CONTROL_STRINGS), "a")], "prompt string, completion string")
     formatted = format_chats(df).first().formatted
