@@ -66,56 +66,61 @@ def prefix_sums(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def neighbourhood(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(row of ``symbols``, number) of every different word of symbols that is at most one edit away, itself included."""
+    """(row of ``symbols``, number) of every different word of symbols that one deletion or one replacement by a higher
+    symbol makes, and of the word itself.
+
+    Insertions and replacements by a lower symbol undo these edits.  Over all words, both ends of an edit would name
+    the same pairs, so one of them does.
+    """
     powers, sums = prefix_sums(symbols)
-    n, length = symbols.shape
+    row = np.arange(len(symbols))
     whole, inverse = sums[:, -1:], np.uint64(pow(BASE, -1, 1 << 64))
-    row = np.arange(n)
     found = [(row, whole[:, 0])]
-    # In a run of equal symbols it does not matter which one goes, or where one more is put: take the last place.
-    last = np.ones((n, length), dtype=bool)
+    # In a run of equal symbols it does not matter which one goes: take the last.
+    last = np.ones(symbols.shape, dtype=bool)
     last[:, :-1] = symbols[:, 1:] != symbols[:, :-1]
     shorter = sums[:, :-1] + (whole - sums[:, 1:]) * inverse
     found.append((np.nonzero(last)[0], shorter[last]))
-    for symbol in range(SYMBOLS):
-        value, other = VALUES[symbol], symbols != symbol
-        replaced = whole + (value - VALUES[symbols]) * powers[:-1]
-        found.append((np.nonzero(other)[0], replaced[other]))
-        longer = sums + value * powers + (whole - sums) * np.uint64(BASE)
-        room = np.ones((n, length + 1), dtype=bool)
-        room[:, :-1] = other
-        found.append((np.nonzero(room)[0], longer[room]))
+    for symbol in range(1, SYMBOLS):
+        lower = symbols < symbol
+        replaced = whole + (VALUES[symbol] - VALUES[symbols]) * powers[:-1]
+        found.append((np.nonzero(lower)[0], replaced[lower]))
     return np.concatenate([r for r, _ in found]), np.concatenate([k for _, k in found])
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """``word, n, near, near_n`` for every two words of ``words`` (id, word, n) that are exactly one edit apart, both ways.
 
-    Letters are hashed to ``SYMBOLS`` symbols.  Words one edit apart are then at most one edit apart, so joining each
-    word's whole neighbourhood with the reduced vocabulary misses none; the edit distance of the words decides.
+    Letters are hashed to ``SYMBOLS`` symbols.  Words one edit apart are then at most one edit apart, so joining the
+    neighbourhoods of all words with the reduced vocabulary misses none; the edit distance of the words decides.
     The many neighbours carry the word's id only, as words can be of any length.
     """
 
     def reduced_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for places, symbols in reduced(batch.column("word")):
-                yield with_keys(batch.column("id"), places, prefix_sums(symbols)[1][:, -1])
+                yield with_keys(batch, places, prefix_sums(symbols)[1][:, -1], np.zeros(len(places), bool))
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for places, symbols in reduced(batch.column("word")):
                 rows, keys = neighbourhood(symbols)
-                yield with_keys(batch.column("id"), places[rows], keys)
+                yield with_keys(batch, places[rows], keys, np.arange(len(rows)) < len(symbols))
 
-    def with_keys(ids: pa.Array, places: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([ids.take(pa.array(places)), pa.array(keys.view(np.int64))], names=["id", "key"])
+    def with_keys(batch: pa.RecordBatch, places: np.ndarray, keys: np.ndarray, own: np.ndarray) -> pa.RecordBatch:
+        columns = [batch.column("id").take(pa.array(places)), pa.array(keys.view(np.int64)), pa.array(own)]
+        return pa.RecordBatch.from_arrays(columns, names=["id", "key", "own"])
 
-    some = words.select("id", "word")
-    reduced_vocabulary = some.mapInArrow(reduced_words, "id long, key long").withColumnRenamed("id", "near_id")
-    pairs = some.mapInArrow(neighbours, "id long, key long").join(reduced_vocabulary, "key").where("id <> near_id")
+    some, schema = words.select("id", "word"), "id long, key long, own boolean"
+    reduced_vocabulary = some.mapInArrow(reduced_words, schema).select("key", F.col("id").alias("near_id"))
+    pairs = some.mapInArrow(neighbours, schema).join(reduced_vocabulary, "key").where("not own or id < near_id")
     near = words.select(F.col("id").alias("near_id"), F.col("word").alias("near"), F.col("n").alias("near_n"))
-    both = pairs.select("id", "near_id").join(words, "id").join(near, "near_id")
-    return both.where(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n")
+    both = pairs.select("id", "near_id").join(words, "id").join(near, "near_id").where(F.levenshtein("word", "near", 1) == 1)
+    ways = F.array(
+        F.struct("word", "n", "near", "near_n"),
+        F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")),
+    )
+    return both.select(F.inline(ways))
 
 
 def last_forms(spark: SparkSession, forms: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ import re
 import zlib
 from collections import Counter
 
-import numpy as np
 import pyarrow as pa
 
 from labelscope.llm import spelling
@@ -73,17 +72,17 @@ def test_stored_documents(spark, sf0001):
     assert len(got) > 1000 and got == by_all_pairs(docs)
 
 
-def test_neighbourhood_has_every_edit_once():
-    letters = "abcdefgh"  # One letter for each symbol.
-    number = {}
-    for word in ("aabbc", "hgfedcba", "aaaaaa"):
-        edits = {word}
-        for i in range(len(word) + 1):
-            edits |= {word[:i] + word[i + 1:], *(word[:i] + c + word[i + 1:] for c in letters if i < len(word)), *(word[:i] + c + word[i:] for c in letters)}
-        for _, symbols in spelling.reduced(pa.array(sorted(edits))):
-            for row, key in zip(symbols, spelling.prefix_sums(symbols)[1][:, -1]):
-                number[row.tobytes()] = key
-        (_, symbols), = spelling.reduced(pa.array([word]))
-        _, keys = spelling.neighbourhood(symbols)
-        points = {np.frombuffer(e.encode("utf-32-le"), dtype="<u4").__mod__(spelling.SYMBOLS).tobytes() for e in edits}
-        assert len(keys) == len(edits) and set(keys) == {number[p] for p in points}
+def test_every_two_reduced_words_meet_once():
+    words = sorted({w[:i] + c + w[j:] for w in ("aabbc", "hgfedcba", "aaaaaa") for i in range(len(w) + 1) for j in (i, i + 1) for c in ("", *"abcdefgh")})
+    # One letter for each symbol, so that reduced words differ as the words do.
+    symbol = {c: ord(c) % spelling.SYMBOLS for c in "abcdefgh"}
+    assert len(set(symbol.values())) == spelling.SYMBOLS
+    own, met = {}, Counter()
+    for places, symbols in spelling.reduced(pa.array(words)):
+        own |= dict(zip(spelling.prefix_sums(symbols)[1][:, -1].tolist(), places.tolist()))
+    assert len(own) == len(words)
+    for places, symbols in spelling.reduced(pa.array(words)):
+        for row, key in zip(*spelling.neighbourhood(symbols)):
+            if key in own:
+                met[frozenset((words[places[row]], words[own[int(key)]]))] += 1
+    assert met == Counter(frozenset((a, b)) for i, a in enumerate(words) for b in words[i:] if a == b or one_edit(a, b))
