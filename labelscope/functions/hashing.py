@@ -13,13 +13,19 @@ def unit_hash(key: Column, prefix: str) -> Column:
 
 
 def row_digest(df: DataFrame) -> Column:
-    """SHA-256 over all columns of a flat row: equal for equal rows only, nulls included.
+    """SHA-256 over all columns of a row of plain values and lists of them: equal for equal rows only, nulls included.
 
     Every value is preceded by its length, so neighbouring values cannot run into each other.
     """
+
+    def sized(value: Column) -> Column:
+        value = value.cast("string")
+        return F.coalesce(F.concat(F.length(value).cast("string"), F.lit(":"), value), F.lit("-"))
+
     parts = []
     for name, kind in df.dtypes:
-        value = F.unix_micros(name) if kind == "timestamp" else F.col(name)
-        value = value.cast("string")
-        parts.append(F.coalesce(F.concat(F.length(value).cast("string"), F.lit(":"), value), F.lit("-")))
+        if kind.startswith("array<"):
+            parts.append(sized(F.array_join(F.transform(name, sized), "")))
+        else:
+            parts.append(sized(F.unix_micros(name) if kind == "timestamp" else F.col(name)))
     return F.sha2(F.concat(*parts), 256)

@@ -33,15 +33,17 @@ def error_rows(scored: DataFrame, spec: LabelSpec) -> DataFrame:
 def write_error_files(errors: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write error rows to ``path`` as model=/error_type=/label= folders (parquet, text kept byte for byte).
 
-    Only (model, error type, label) triples with rows get a folder.
+    Only (model, error type, label) triples with rows get a folder.  Rows are gathered by folder first, and large
+    folders split, so the number of files follows the amount of data.
     """
-    errors.write.mode(mode).partitionBy("model", "error_type", "label").parquet(path)
+    errors.hint("rebalance", "model", "error_type", "label").write.mode(mode).partitionBy("model", "error_type", "label").parquet(path)
 
 
 def read_error_files(spark, path: str, spec: LabelSpec) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.select("model", spec.id_col, "label", "error_type", "prob", spec.text_col, "true_labels",
-                     "predicted_labels")
+    """The rows that :func:`write_error_files` wrote; none if there were no errors."""
+    columns = ("model", spec.id_col, "label", "error_type", "prob", spec.text_col, "true_labels", "predicted_labels")
+    schema = ", ".join(f"`{c}` {'double' if c == 'prob' else 'string'}" for c in columns)
+    return spark.read.schema(schema).parquet(path).select(*columns)
 
 
 def _row_counts(scored: DataFrame) -> DataFrame:

@@ -60,6 +60,12 @@ def drop_incomplete(df: DataFrame, spec: LabelSpec) -> DataFrame:
     return df.na.drop(subset=list(spec.required))
 
 
+def label_number(cell) -> F.Column:
+    """The number that a label cell reads as, or null.  Type suffixes and hexadecimal numbers, as in ``1D``, are no numbers."""
+    text = cell.cast("string")
+    return F.when(text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), text.try_cast("double"))
+
+
 def _label_cells(df: DataFrame, spec: LabelSpec) -> DataFrame:
     """Long form (label, label_pos, raw) of the label cells."""
     cells = F.array(
@@ -79,7 +85,7 @@ def label_domain(complete: DataFrame, spec: LabelSpec) -> DataFrame:
     """
     return (
         _label_cells(complete, spec)
-        .withColumn("value", F.expr("try_cast(raw AS DOUBLE)"))
+        .withColumn("value", label_number(F.col("raw")))
         .groupBy("label", "label_pos", "value")
         .agg(F.count(F.lit(1)).alias("row_count"))
         .withColumn("is_valid", F.coalesce(F.col("value").isin(0.0, 1.0), F.lit(False)))
@@ -96,7 +102,7 @@ def raise_on_invalid_labels(domain: DataFrame) -> None:
 
 def label_value(name: str) -> F.Column:
     """The label cell as int, null unless it is 0 or 1."""
-    value = F.expr(f"try_cast(CAST(`{name}` AS STRING) AS DOUBLE)")
+    value = label_number(F.col(name))
     return F.when(value.isin(0.0, 1.0), value.cast("int"))
 
 
@@ -107,7 +113,7 @@ def complete_and_valid(spec: LabelSpec) -> F.Column:
     """
     rule = F.when(F.greatest(*(F.col(c).isNull() for c in spec.required)), F.lit(False))
     for lab in spec.labels:
-        value = F.expr(f"try_cast(CAST(`{lab}` AS STRING) AS DOUBLE)")
+        value = label_number(F.col(lab))
         message = F.concat(F.lit(f"label {lab} has invalid value '"), F.col(lab).cast("string"), F.lit("'"))
         rule = rule.when(~F.coalesce(value.isin(0.0, 1.0), F.lit(False)), F.raise_error(message).cast("boolean"))
     return rule.otherwise(F.lit(True))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelscope.functions.hashing import unit_hash
+from labelscope.session import run_dir, write_parquet
 from labelscope.spec import SPLIT_SEED, TUNING_SALT, LabelSpec
 
 
@@ -31,6 +32,39 @@ def holdout_split(ingested: DataFrame, spec: LabelSpec, test_size: float = 0.2,
     return with_holdout(ingested.select(spec.id_col).distinct(), spec, test_size, seed)
 
 
+def exact_holdout_split(ingested: DataFrame, spec: LabelSpec, parts: int = 5, seed: int = SPLIT_SEED) -> DataFrame:
+    """Every row with is_validation, true for exactly one row in ``parts``, rounded up: the first rows by split hash,
+    id, cleaned text and labels.
+
+    Two histograms of the hash, of its upper and its lower half, find the value at which the rows are cut; rows below
+    it are validation.  Only rows with that very value are sorted, and written in order, so that a row's place follows
+    from its file.  Rows that are equal in all sort keys are spread over files like others.
+    """
+    spark = ingested.sparkSession
+    keys = [spec.id_col, f"{spec.text_col}_clean", *spec.labels]
+    number = (unit_hash(F.col(spec.id_col), holdout_prefix(seed)) * 4294967296).cast("long")
+    rows = ingested.select(*keys, number.alias("_h"))
+    hashes = write_parquet(rows.groupBy("_h").agg(F.count(F.lit(1)).alias("n")), run_dir(spark, "split-hashes"))
+    due = -(-(hashes.agg(F.sum("n")).first()[0] or 0) // parts)
+    cut, before = 0, 0
+    for step in (1 << 16, 1):
+        within = hashes.where((F.col("_h") >= cut) & (F.col("_h") < cut + (step << 16)))
+        counts = within.groupBy((F.floor(F.col("_h") / step) * step).alias("low")).agg(F.sum("n").alias("n"))
+        for low, n in sorted(counts.collect()):  # at most 65,536 rows
+            cut = low
+            if before + n >= due:
+                break
+            before += n
+    edge = rows.where(F.col("_h") == cut).withColumn("_tie", F.monotonically_increasing_id()).orderBy(*keys, "_tie")
+    edge = write_parquet(edge, run_dir(spark, "split-edge")).select(*keys, F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    number_of_file = F.regexp_extract("_file", r"part-(\d+)", 1).cast("long")
+    # One row per file: a small running sum.
+    in_order = Window.orderBy(number_of_file).rowsBetween(Window.unboundedPreceding, -1)
+    files = edge.groupBy("_file").agg(F.count(F.lit(1)).alias("n")).select("_file", F.coalesce(F.sum("n").over(in_order), F.lit(0)).alias("_first"))
+    placed = edge.join(files, "_file").select(*keys, (F.col("_first") + F.col("_row") < due - before).alias("is_validation"))
+    return rows.where(F.col("_h") != cut).select(*keys, (F.col("_h") < cut).alias("is_validation")).unionByName(placed)
+
+
 def split_sizes(ingested: DataFrame, spec: LabelSpec, test_size: float = 0.2, seed: int = SPLIT_SEED) -> DataFrame:
     """Rows and distinct ids per side: (side, row_count, id_count)."""
     return (

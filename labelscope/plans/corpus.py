@@ -147,6 +147,15 @@ def holdout_split(spark: SparkSession, folder: str, out: str | None = None) -> D
     return split.holdout_split(ing, spec)
 
 
+def exact_holdout_split(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The split in which validation holds exactly a fifth of the rows; the sizes are written beside it."""
+    spec, ing = ingested(spark, folder)
+    out = out or run_dir(spark, "exact-holdout")
+    rows = write_parquet(split.exact_holdout_split(ing, spec), f"{out}/rows")
+    write_parquet(rows.groupBy("is_validation").agg(F.count(F.lit(1)).alias("row_count")), f"{out}/split_sizes")
+    return rows
+
+
 def tuning_split(spark: SparkSession, folder: str) -> DataFrame:
     spec, ing = ingested(spark, folder)
     return split.tuning_split(ing, spec)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from labelscope.operators import scores as S
 from labelscope.operators import thresholds as T
 from labelscope.plans.corpus import ingested
 from labelscope.session import run_dir, write_parquet
-from labelscope.sources.results import read_results
+from labelscope.sources.csv import write_exact_csv
+from labelscope.sources.results import read_results, read_results_csv
 from labelscope.sources.tables import read_table
 from labelscope.spec import LabelSpec
 
@@ -389,3 +391,25 @@ def resume_comparison(spark: SparkSession, saved_folder: str, spec: LabelSpec, r
     saved = read_results(spark, saved_folder)
     out = out or run_dir(spark, "resume")
     return merge_saved(saved, spec, registry, out)["ordered_overall"]
+
+
+def resume_from_csv(spark: SparkSession, saved_folder: str, spec: LabelSpec, out: str | None = None) -> DataFrame:
+    """Merge classical and neural tables saved as CSV, write the merged ones as CSV, and return each of their numbers:
+    (table_name, model, item, metric, value).  ``item`` is the label or group that a row is about, or ``all``.
+
+    Raises FileNotFoundError naming the first missing table before anything is written.
+    """
+    saved = read_results_csv(spark, saved_folder)
+    out = out or run_dir(spark, "resume-csv")
+    merged = merge_tables({k: saved[f"classical_{k}"] for k in MERGE_KEYS}, {k: saved[f"neural_{k}"] for k in MERGE_KEYS})
+    merged["rare_labels"] = C.rare_label_view(merged["per_label"], spec)
+    names = {"overall": "overall", "per_label": "per_label", "groups": "group", "partial_misses": "partial_miss", "rare_labels": "rare_label"}
+    numbers = []
+    for key, name in names.items():
+        table = write_parquet(merged[key], f"{out}/tables/{name}")
+        write_exact_csv(table, f"{out}/csv/{name}")
+        item = next((F.col(c) for c, kind in table.dtypes if kind == "string" and c != "model"), F.lit("all"))
+        metrics = [c for c, kind in table.dtypes if kind != "string"]
+        cells = F.array(*(F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in metrics))
+        numbers.append(table.select(F.lit(name).alias("table_name"), "model", item.alias("item"), F.inline(cells)))
+    return reduce(DataFrame.unionByName, numbers)

@@ -31,9 +31,9 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> DataFrame:
-    """Write ``df`` as a parquet table at ``path`` and return the table read back."""
+    """Write ``df`` as a parquet table at ``path`` and return the table read back, also if it has no rows."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

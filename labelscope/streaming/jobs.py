@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelscope.functions.hashing import row_digest
 from labelscope.operators import ingest as I
 from labelscope.operators import scores as S
 from labelscope.operators.text_model import TextModel, score_texts
@@ -66,9 +67,8 @@ def run_confusion_counts(spark: SparkSession, folder: str, truth_rows: DataFrame
     """
     schema = spark.read.parquet(f"{folder.rstrip('/')}/model_outputs.parquet").schema
     stream = table_stream(spark, folder, "model_outputs", schema)
-    outs = (stream.filter((F.col("split") == "validation") & F.col("model").isin(*models))
-            .withColumn("row_digest", F.sha2(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}), 256))
-            .dropDuplicates(["row_digest"]))
+    outs = stream.filter((F.col("split") == "validation") & F.col("model").isin(*models))
+    outs = outs.withColumn("row_digest", row_digest(outs)).dropDuplicates(["row_digest"])
     outs = outs.withColumn("prob", F.coalesce(F.col("probs"), F.transform(F.col("logits"), lambda z: F.lit(1.0) / (F.lit(1.0) + F.exp(-z.cast("double"))))))
     joined = S.with_missing_scores(outs, spec).select("model", spec.id_col, "prob").join(truth_rows.select(spec.id_col, "y"), spec.id_col)
     pred = S.predict(F.col("prob"), 0.5, S.is_strict(F.col("model")))

@@ -40,10 +40,10 @@ def test_missing_strings_and_drop(spark):
 
 
 def test_label_values(spark):
-    ok = frame(spark, [zeros(1, "a", "1.0", "0.0"), zeros(2, "b", "1")])
+    ok = frame(spark, [zeros(1, "a", "1.0", "0.0"), zeros(2, "b", "+1e0 ")])
     got = {r["comment_id"]: (r["toxic"], r["severe_toxic"]) for r in ingest.ingest(ok, SPEC).collect()}
     assert got == {"1": (1, 0), "2": (1, 0)}
-    for bad in ("2", "-1", "0.5", "yes"):
+    for bad in ("2", "-1", "0.5", "yes", "1D", "0x1p0", "1f", "Infinity"):
         df = frame(spark, [zeros(1, "a", bad)])
         with pytest.raises(Exception) as err:
             ingest.ingest(df, SPEC).collect()

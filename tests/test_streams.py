@@ -1,5 +1,7 @@
 """Streaming jobs end with the same rows as their batch versions, and survive a restart."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from labelscope.operators import scores as S
@@ -51,3 +53,14 @@ def test_late_outputs_count_after_a_restart(spark, sf0001, tmp_path):
     late.unionByName(outputs.filter(first).limit(50)).coalesce(1).write.mode("append").parquet(str(table))  # and some repeats
     want = evaluation.confusion_counts(spark, sf0001).filter(F.col("model") != "threshold_tuned")
     assert same(counts(), want)
+
+
+def test_outputs_a_moment_apart_both_count(spark, sf0001, tmp_path):
+    for name in os.listdir(sf0001):
+        if name != "model_outputs.parquet":
+            os.symlink(f"{sf0001}/{name}", tmp_path / name)
+    outputs = spark.read.parquet(f"{sf0001}/model_outputs.parquet")
+    twins = outputs.withColumn("scored_at", F.expr("scored_at + interval 100 microseconds"))
+    outputs.unionByName(twins).coalesce(1).write.parquet(str(tmp_path / "model_outputs.parquet"))
+    want = evaluation.confusion_counts(spark, str(tmp_path)).filter(F.col("model") != "threshold_tuned")
+    assert same(streams.stream_confusion_counts(spark, str(tmp_path), out=str(tmp_path / "s")), want)
