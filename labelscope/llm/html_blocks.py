@@ -34,6 +34,10 @@ OTHER_WORDS = frozenset(
 )
 COMMENT_WORDS = frozenset("comment comments disqus replies respond".split())
 ARTICLE, OTHER, COMMENTS = 1, -1, -2
+# A class, id or role that names something else.  Such names also stand on elements around the whole page.
+CALLED_OTHER = -0.5
+# First words of a name that says what a page has, not what the element is.
+ABOUT_PAGE = frozenset("has is js no not with without".split())
 # Inside an article: under a heading or section whose id, often made from its title, has a word for something else.
 NAMED = 0.5
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
@@ -45,37 +49,56 @@ class Block:
     words: int
     link_words: int
     place: float
+    share: float = 0.0  # of the page's words, in the element that a name calls something else; 0 for other places
 
     @property
     def link_density(self) -> float:
         return self.link_words / self.words
 
 
+def _called(name: str) -> float:
+    """What one name says: ``post-content`` is article text, ``post-share`` is not, ``post-header`` may hold the title."""
+    words = [w.lower() for w in NAME_PART.findall(name)]
+    if not words or words[0] in ABOUT_PAGE:
+        return 0
+    other, article = OTHER_WORDS.intersection(words), ARTICLE_WORDS.intersection(words)
+    if COMMENT_WORDS.intersection(words):
+        return COMMENTS
+    if other:
+        return 0 if article and other == {"header"} else CALLED_OTHER
+    return ARTICLE if article else 0
+
+
 def _place(tag: str, attributes: str, inside: float) -> float:
     """What the element says about its text: article, something else, reader comments, a doubtful name, or nothing (0)."""
     if tag in ("html", "body"):
         return 0
-    named: set[str] = set()
-    titled: set[str] = set()
+    named: set[float] = set()
+    titled = False
     for name, *values in ATTRIBUTE.findall(attributes) if attributes.strip(" /") else ():
         value = "".join(values)
         if name.lower() in ("class", "id", "role"):
-            words = {w.lower() for w in NAME_PART.findall(value)}
-            from_title = name.lower() == "id" and inside > 0 and (tag in HEADINGS or tag == "section" and not words <= COMMENT_WORDS)
-            (titled if from_title else named).update(words)
+            says = {_called(v) for v in value.split()}
+            from_title = name.lower() == "id" and inside > 0 and (
+                tag in HEADINGS or tag == "section" and not COMMENT_WORDS.issuperset(w.lower() for w in NAME_PART.findall(value))
+            )
+            if from_title:
+                titled = min(says, default=0) < 0
+            else:
+                named |= says
         elif name.lower() == "hidden" or name.lower() == "style" and re.search(r"display\s*:\s*none", value):
             return OTHER
-    if named & COMMENT_WORDS:
+    if COMMENTS in named:
         return COMMENTS
     if tag == "header" and inside > 0:
         return 0
     if tag in OTHER_TAGS:
         return OTHER
-    if tag in ARTICLE_TAGS or named & ARTICLE_WORDS:
+    if tag in ARTICLE_TAGS:
         return ARTICLE
-    if named & OTHER_WORDS:
-        return OTHER
-    return NAMED if titled & (OTHER_WORDS | COMMENT_WORDS) else 0
+    if CALLED_OTHER in named:
+        return CALLED_OTHER
+    return ARTICLE if ARTICLE in named else NAMED if titled else 0
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -86,8 +109,10 @@ def text_blocks(page: str) -> list[Block]:
     """
     blocks: list[Block] = []
     pieces: list[str] = []
-    open_tags: list[tuple[str, float]] = []
-    place, links, link_words, at = 0, 0, 0, 0
+    open_tags: list[tuple[str, float, int]] = []
+    place, element, links, link_words, at = 0, 0, 0, 0, 0
+    words_in: list[int] = [0]
+    element_of: list[int] = []
 
     def add(text: str) -> None:
         nonlocal link_words
@@ -101,6 +126,8 @@ def text_blocks(page: str) -> list[Block]:
         words = "".join(pieces).split()
         if words:
             blocks.append(Block(" ".join(words), len(words), min(link_words, len(words)), place))
+            element_of.append(element)
+            words_in[element] += len(words)
         pieces.clear()
         link_words = 0
 
@@ -119,18 +146,23 @@ def text_blocks(page: str) -> list[Block]:
             at = end.end() if end else len(page)
             continue
         says = 0 if ends or tag in VOID else _place(tag, found[3], place)
-        if tag in INLINE and not says and not (ends and any(t == tag for t, _ in open_tags)):
+        if tag in INLINE and not says and not (ends and any(t == tag for t, *_ in open_tags)):
             continue
         close()
         if ends:
             for i in range(len(open_tags) - 1, -1, -1):
                 if open_tags[i][0] == tag:
-                    place = open_tags[i][1]
+                    _, place, element = open_tags[i]
                     del open_tags[i:]
                     break
         elif tag not in VOID and tag != "p" or says:
-            open_tags.append((tag, place))
-            place = COMMENTS if place == COMMENTS else says or place
+            open_tags.append((tag, place, element))
+            if says and place != COMMENTS:
+                place, element = says, len(words_in)
+                words_in.append(0)
     add(page[at:])
     close()
+    for block, element in zip(blocks, element_of):
+        if block.place == CALLED_OTHER:
+            block.share = words_in[element] / sum(words_in)
     return blocks

@@ -12,79 +12,133 @@ from pyspark.sql import functions as F
 from labelscope.llm.html_blocks import Block, text_blocks
 from labelscope.llm.tables import read_table
 
-# Labelled blocks, one per line: what the enclosing element says (1 article, 0.5 article, but named
-# like something else, 0 nothing, -1 something else, -2 reader comments); words and link density of the block, of the block before and of the one after; and
-# whether it is article text.
+# Labelled blocks, one per line: what the enclosing element says (1 article, 0.5 article, but named like something
+# else, 0 nothing, -0.5 a class that names something else, -1 something else, -2 reader comments) and, for such a
+# class, the share of the page's words in that element; words and link density of the block, of the block before and
+# of the one after; and whether it is article text.
 LABELLED_BLOCKS = """
- 1   8 0.0   6 1.0  60 0.0  1
- 1  60 0.0   8 0.0  45 0.1  1
- 1   1 0.0  60 0.0  40 0.0  1
- 1   3 0.0   2 0.0   5 0.0  1
- 1  12 1.0  50 0.0  40 0.0  1
- 1 120 0.2   9 0.0   3 1.0  1
- 1  25 0.0   0 0.0   0 0.0  1
- 1   2 1.0  30 0.0   1 1.0  1
- 1   4 0.0   5 0.0   3 0.0  1
- 1   1 0.0   1 0.0   1 0.0  1
- 1   6 0.5   2 1.0   2 1.0  1
- 1   2 0.0  90 0.0   0 0.0  1
-.5  60 0.0   2 0.0  45 0.1  1
-.5 120 0.1  60 0.0   0 0.0  1
-.5   2 0.0  60 0.0  50 0.0  1
-.5   1 0.0  40 0.0   9 0.0  1
-.5   6 0.0   2 0.0   3 0.0  1
-.5  25 0.2  70 0.0   2 0.0  1
-.5   9 0.4   1 0.0  30 0.0  1
-.5   6 1.0   2 0.0   5 1.0  0
-.5   4 1.0   6 1.0  60 0.0  0
-.5  12 0.9   8 1.0   7 1.0  0
-.5  30 0.8  60 0.0   0 0.0  0
-.5   2 0.0  60 0.0   6 1.0  0
--1   1 1.0   0 0.0   1 1.0  0
--1   2 1.0   1 1.0   1 1.0  0
--1   9 0.0   1 1.0   8 0.0  0
--1  40 0.0   3 1.0  60 0.0  0
--1 110 0.0  70 0.0  80 0.0  0
--1  14 0.1  70 0.0   0 0.0  0
--1   3 0.0   0 0.0   0 0.0  0
--1  60 0.0   8 0.0  45 0.0  0
--1  35 0.1  50 0.0  70 0.0  0
--1 150 0.0   0 0.0   0 0.0  0
--1  28 0.0   3 1.0   4 0.5  0
--1  22 0.2  40 0.0  90 0.1  0
--1   9 0.0  40 0.0  55 0.0  0
--1   4 0.0  80 0.0  30 0.0  0
--2  35 0.0   2 0.0  60 0.0  0
--2 120 0.0  30 0.0  20 0.0  0
--2   2 0.0  60 0.0  35 0.0  0
--2   4 1.0  35 0.0   2 0.0  0
--2  60 0.0  45 0.0  45 0.0  0
--2  25 0.0  40 0.0  90 0.0  0
- 0  60 0.0   8 0.0  45 0.0  1
- 0  35 0.1  50 0.0  70 0.0  1
- 0 150 0.0   0 0.0   0 0.0  1
- 0  28 0.0   3 1.0   4 0.5  1
- 0  22 0.2  40 0.0  90 0.1  1
- 0   9 0.0  40 0.0  55 0.0  1
- 0   4 0.0  80 0.0  30 0.0  1
- 0   7 0.0   5 1.0  50 0.0  1
- 0   6 0.0   0 0.0  75 0.0  1
- 0  25 0.0  60 0.0   2 1.0  1
- 0  40 0.1  30 0.0   1 1.0  1
- 0  18 0.1  45 0.0   2 0.5  1
- 0  70 0.0   2 1.0   0 0.0  1
- 0   5 0.0  60 0.0   2 1.0  0
- 0   1 1.0   0 0.0   1 1.0  0
- 0   2 1.0   1 1.0   3 1.0  0
- 0   3 1.0   4 1.0  50 0.0  0
- 0   5 0.8  70 0.0   4 1.0  0
- 0  30 0.9   4 1.0   5 1.0  0
- 0  45 0.7  20 0.9   6 1.0  0
- 0  20 1.0  60 0.0  60 0.0  0
- 0   4 0.0   2 1.0   3 1.0  0
- 0   8 0.0   3 0.0   2 0.5  0
- 0   6 0.3   8 0.0   0 0.0  0
- 0   3 0.0   0 0.0   2 1.0  0
+  1   0    8 0.0   6 1.0  60 0.0  1
+  1   0   60 0.0   8 0.0  45 0.1  1
+  1   0    1 0.0  60 0.0  40 0.0  1
+  1   0    3 0.0   2 0.0   5 0.0  1
+  1   0   12 1.0  50 0.0  40 0.0  1
+  1   0  120 0.2   9 0.0   3 1.0  1
+  1   0   25 0.0   0 0.0   0 0.0  1
+  1   0    4 0.0   5 0.0   3 0.0  1
+  1   0    1 0.0   1 0.0   1 0.0  1
+  1   0    6 0.5   2 1.0   2 1.0  1
+  1   0    2 0.0  90 0.0   0 0.0  1
+  1   0    5 1.0  22 0.0  21 0.0  1
+  1   0    3 1.0  60 0.0  45 0.0  1
+  1   0    8 1.0  12 0.1  90 0.0  1
+  1   0    6 1.0   5 1.0   7 1.0  0
+  1   0    9 1.0  60 0.0   8 1.0  0
+  1   0    7 1.0   9 1.0  50 0.0  0
+  1   0    3 1.0   2 1.0   0 0.0  0
+  1   0   12 0.9  10 1.0  11 1.0  0
+  1   0    2 1.0   4 0.0   3 1.0  0
+ .5   0   60 0.0   2 0.0  45 0.1  1
+ .5   0  120 0.1  60 0.0   0 0.0  1
+ .5   0    2 0.0  60 0.0  50 0.0  1
+ .5   0    1 0.0  40 0.0   9 0.0  1
+ .5   0    6 0.0   2 0.0   3 0.0  1
+ .5   0   25 0.2  70 0.0   2 0.0  1
+ .5   0    9 0.4   1 0.0  30 0.0  1
+ .5   0    6 1.0   2 0.0   5 1.0  0
+ .5   0    4 1.0   6 1.0  60 0.0  0
+ .5   0   12 0.9   8 1.0   7 1.0  0
+ .5   0   30 0.8  60 0.0   0 0.0  0
+ .5   0    2 0.0  60 0.0   6 1.0  0
+-.5  .3    1 1.0   0 0.0   1 1.0  0
+-.5  .1    2 1.0   1 1.0   1 1.0  0
+-.5  .3    9 0.0   1 1.0   8 0.0  0
+-.5  .1   40 0.0   3 1.0  60 0.0  0
+-.5  .3  110 0.0  70 0.0  80 0.0  0
+-.5  .1   14 0.1  70 0.0   0 0.0  0
+-.5  .3    3 0.0   0 0.0   0 0.0  0
+-.5  .1   60 0.0   8 0.0  45 0.0  0
+-.5  .3   35 0.1  50 0.0  70 0.0  0
+-.5  .1  150 0.0   0 0.0   0 0.0  0
+-.5  .3   28 0.0   3 1.0   4 0.5  0
+-.5  .1   22 0.2  40 0.0  90 0.1  0
+-.5  .3    9 0.0  40 0.0  55 0.0  0
+-.5  .1    4 0.0  80 0.0  30 0.0  0
+-.5 .95    2 0.0   0 0.0  22 0.0  1
+-.5  .8    3 0.0   2 1.0  60 0.0  1
+-.5  .9    4 0.0  25 0.0  30 0.0  1
+-.5 .95   60 0.0   8 0.0  45 0.0  1
+-.5  .7   35 0.1  50 0.0  70 0.0  1
+-.5 .95  150 0.0   0 0.0   0 0.0  1
+-.5  .7   28 0.0   3 1.0   4 0.5  1
+-.5 .95   22 0.2  40 0.0  90 0.1  1
+-.5  .7    9 0.0  40 0.0  55 0.0  1
+-.5 .95    4 0.0  80 0.0  30 0.0  1
+-.5  .7    7 0.0   5 1.0  50 0.0  1
+-.5 .95    6 0.0   0 0.0  75 0.0  1
+-.5  .7   25 0.0  60 0.0   2 1.0  1
+-.5 .95   40 0.1  30 0.0   1 1.0  1
+-.5  .7   18 0.1  45 0.0   2 0.5  1
+-.5 .95   70 0.0   2 1.0   0 0.0  1
+-.5  .7    5 0.0  60 0.0   2 1.0  0
+-.5 .95    1 1.0   0 0.0   1 1.0  0
+-.5  .7    2 1.0   1 1.0   3 1.0  0
+-.5 .95    3 1.0   4 1.0  50 0.0  0
+-.5  .7    5 0.8  70 0.0   4 1.0  0
+-.5 .95   30 0.9   4 1.0   5 1.0  0
+-.5  .7   45 0.7  20 0.9   6 1.0  0
+-.5 .95   20 1.0  60 0.0  60 0.0  0
+-.5  .7    4 0.0   2 1.0   3 1.0  0
+-.5 .95    8 0.0   3 0.0   2 0.5  0
+-.5  .7    6 0.3   8 0.0   0 0.0  0
+-.5 .95    3 0.0   0 0.0   2 1.0  0
+ -1   0    1 1.0   0 0.0   1 1.0  0
+ -1   0    2 1.0   1 1.0   1 1.0  0
+ -1   0    9 0.0   1 1.0   8 0.0  0
+ -1   0   40 0.0   3 1.0  60 0.0  0
+ -1   0  110 0.0  70 0.0  80 0.0  0
+ -1   0   14 0.1  70 0.0   0 0.0  0
+ -1   0    3 0.0   0 0.0   0 0.0  0
+ -1   0   60 0.0   8 0.0  45 0.0  0
+ -1   0   35 0.1  50 0.0  70 0.0  0
+ -1   0  150 0.0   0 0.0   0 0.0  0
+ -1   0   28 0.0   3 1.0   4 0.5  0
+ -1   0   22 0.2  40 0.0  90 0.1  0
+ -1   0    9 0.0  40 0.0  55 0.0  0
+ -1   0    4 0.0  80 0.0  30 0.0  0
+ -2   0   35 0.0   2 0.0  60 0.0  0
+ -2   0  120 0.0  30 0.0  20 0.0  0
+ -2   0    2 0.0  60 0.0  35 0.0  0
+ -2   0    4 1.0  35 0.0   2 0.0  0
+ -2   0   60 0.0  45 0.0  45 0.0  0
+ -2   0   25 0.0  40 0.0  90 0.0  0
+  0   0    2 0.0   0 0.0  22 0.0  1
+  0   0    3 0.0   2 1.0  60 0.0  1
+  0   0    4 0.0  25 0.0  30 0.0  1
+  0   0   60 0.0   8 0.0  45 0.0  1
+  0   0   35 0.1  50 0.0  70 0.0  1
+  0   0  150 0.0   0 0.0   0 0.0  1
+  0   0   28 0.0   3 1.0   4 0.5  1
+  0   0   22 0.2  40 0.0  90 0.1  1
+  0   0    9 0.0  40 0.0  55 0.0  1
+  0   0    4 0.0  80 0.0  30 0.0  1
+  0   0    7 0.0   5 1.0  50 0.0  1
+  0   0    6 0.0   0 0.0  75 0.0  1
+  0   0   25 0.0  60 0.0   2 1.0  1
+  0   0   40 0.1  30 0.0   1 1.0  1
+  0   0   18 0.1  45 0.0   2 0.5  1
+  0   0   70 0.0   2 1.0   0 0.0  1
+  0   0    5 0.0  60 0.0   2 1.0  0
+  0   0    1 1.0   0 0.0   1 1.0  0
+  0   0    2 1.0   1 1.0   3 1.0  0
+  0   0    3 1.0   4 1.0  50 0.0  0
+  0   0    5 0.8  70 0.0   4 1.0  0
+  0   0   30 0.9   4 1.0   5 1.0  0
+  0   0   45 0.7  20 0.9   6 1.0  0
+  0   0   20 1.0  60 0.0  60 0.0  0
+  0   0    4 0.0   2 1.0   3 1.0  0
+  0   0    8 0.0   3 0.0   2 0.5  0
+  0   0    6 0.3   8 0.0   0 0.0  0
+  0   0    3 0.0   0 0.0   2 1.0  0
 """
 
 
@@ -121,9 +175,9 @@ def block_tree() -> DecisionTree:
 
 
 def block_features(blocks: list[Block]) -> list[tuple]:
-    """For each block: its place, and words and link density of itself, the one before and the one after."""
+    """For each block: its place and share, and words and link density of itself, the one before and the one after."""
     sizes = [(0, 0.0), *((b.words, b.link_density) for b in blocks), (0, 0.0)]
-    return [(b.place, *sizes[i], *sizes[i - 1], *sizes[i + 1]) for i, b in enumerate(blocks, 1)]
+    return [(b.place, b.share, *sizes[i], *sizes[i - 1], *sizes[i + 1]) for i, b in enumerate(blocks, 1)]
 
 
 def main_text(page: str | None) -> str:

@@ -25,6 +25,26 @@ def test_unmarked_page_is_told_by_words_and_links():
     assert main_text(page) == f"The title {LONG} {LONG} more"
 
 
+def test_names_about_the_page_do_not_empty_it():
+    for name in ("page has-sidebar", "wrapper with-header", "page-sidebar-left", "no-sidebar widget-free"):
+        page = f"""<body><div class="{name}"><h1>The title</h1><p>{LONG}</p><p>{LONG}</p>
+        <div class="sidebar"><p>Short notes on something else.</p></div></div></body>"""
+        assert main_text(page) == f"The title {LONG} {LONG}", name
+
+
+def test_compound_names():
+    for name in ("main-navigation", "post-share", "entry-related", "content-sidebar", "articleFooter", "story_promo"):
+        page = f"""<div id="content"><div class="{name}"><p>Something that readers did not come for.</p></div>
+        <div class="entry-header"><h1>The title</h1></div><div class="entry-content"><p>{LONG}</p><p>{LONG}</p></div></div>"""
+        assert main_text(page) == f"The title {LONG} {LONG}", name
+
+
+def test_links_to_other_stories_inside_an_article():
+    links = "".join(f'<li><a href="/{i}">Another story {i}</a></li>' for i in range(4))
+    page = f'<article><h1>Title</h1><p>{LONG}</p><ul>{links}</ul><p>{LONG}</p><p><a href="/x">One source of it</a></p><p>{LONG}</p></article>'
+    assert main_text(page) == f"Title {LONG} {LONG} One source of it {LONG}"
+
+
 def test_sections_named_after_their_titles():
     links = "".join(f'<li><a href="/{i}">Another article {i}</a></li>' for i in range(3))
     page = f"""<article><h1>Title</h1><p>{LONG}</p><section id="related-work"><h2>Related work</h2><p>{LONG}</p><p>Short one.</p></section>
