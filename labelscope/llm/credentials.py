@@ -17,9 +17,12 @@ ACCESS = r"AKIA[A-Z0-9]{14,}+"
 HEX = r"[0-9a-f]{16,}+"
 
 # Parts of a login.  None of them is reported on its own.
-IDENTIFIER = r"""(?i)(?<![a-z0-9])(?:user(?:_?name|_?id)?|login|account|client_?id|key_?id)["']?\x20*[:=]\x20*["']?[a-z0-9._@-]{3,}+"""
+IDENTIFIER = r"""(?i)(?<![a-z0-9])(?:user(?:_?name|_?id)?|login|account|client_?id|key_?id)["']?\x20*[:=]\x20*["']?[a-z0-9._@-]{2,}+"""
 ENDPOINT = r"""(?i)(?<![a-z0-9])(?:(?:https?|ftp|ssh|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp)://[^\s"'<>]++|(?:host|server|endpoint|url)["']?\x20*[:=]\x20*["']?[a-z0-9.:/-]{4,}+)"""
-WEAK_SECRET = r"""(?i)(?<![a-z0-9])(?:pass(?:word|wd|phrase)?|pwd|pw|secret|token|auth|key)["']?\x20*[:=]\x20*["']?[^\s"',;]{4,}+"""
+# A weak secret has a digit, a sign or a capital letter inside its value, unlike most prose after a colon.
+WEAK_SECRET = r"""(?i)(?<![a-z0-9])(?:pass(?:word|wd|phrase)?|pwd|pw|secret|token|auth|key)["']?\x20*[:=]\x20*["']?(?=[^\s"',;]*?(?:[0-9$%^&*+=/_@#~]|(?-i:[a-z][A-Z])))[^\s"',;]{4,}+"""
+# A plain word may be a password too, but counts only beside an account, not beside an endpoint.
+PLAIN_PASSWORD = r"""(?i)(?<![a-z0-9])(?:password|passwd|passphrase|pwd|pw)["']?\x20*[:=]\x20*["']?(?-i:[A-Za-z][a-z.!?-]{3,}+)(?![^\s"',;])"""
 
 SCOPE = 200
 
@@ -44,7 +47,8 @@ def find_credentials(spark: SparkSession, docs: DataFrame, scope: int = SCOPE) -
     """All rows and columns of ``docs`` but its ``text``, and ``spans``: secrets in every whole text.
 
     Clear patterns are always reported.  A weak candidate, such as a short password, is reported as ``linked``
-    if an account identifier or an endpoint lies within ``scope`` characters of it, but not inside it.  The
+    if an account identifier or an endpoint lies within ``scope`` characters of it, but not inside it.  A password
+    that is a plain word needs an identifier.  The
     parts are intervals, joined on the row and on the cells of ``scope`` characters that an interval reaches; an
     access key id also serves as identifier.  A weak candidate that overlaps a clear one is not repeated.
 
@@ -53,9 +57,8 @@ def find_credentials(spark: SparkSession, docs: DataFrame, scope: int = SCOPE) -
     docs = docs.drop("spans")
     row, parts = free_name(docs, "row_number"), free_name(docs, "parts")
     text = F.coalesce("text", F.lit(""))
-    weak = F.concat(
-        match_spans(text, WEAK_SECRET, "secret"), match_spans(text, IDENTIFIER, "identifier"), match_spans(text, ENDPOINT, "endpoint")
-    )
+    patterns = {"secret": WEAK_SECRET, "plain": PLAIN_PASSWORD, "identifier": IDENTIFIER, "endpoint": ENDPOINT}
+    weak = F.concat(*(match_spans(text, pattern, kind) for kind, pattern in patterns.items()))
     found = stored(
         spark,
         docs.withColumn("spans", base_spans(text)).withColumn(parts, F.when(assigns(text), weak).otherwise(no_spans()))
@@ -68,18 +71,18 @@ def find_credentials(spark: SparkSession, docs: DataFrame, scope: int = SCOPE) -
     def cells(low: Column, high: Column) -> Column:
         return F.explode(F.sequence(F.floor(low / scope), F.floor(high / scope)))
 
-    secrets = every.where("kind = 'secret'").withColumn("cell", cells(F.col("start") - scope, F.col("end") + scope))
-    others = every.where("kind <> 'secret'").select(
+    secrets = every.where("kind in ('secret', 'plain')").withColumn("cell", cells(F.col("start") - scope, F.col("end") + scope))
+    others = every.where("kind not in ('secret', 'plain')").select(
         "row", F.col("kind").alias("other"), F.col("start").alias("from"), F.col("end").alias("to"), cells(F.col("start"), F.col("end")).alias("cell")
     )
     within = (F.col("from") >= F.col("start")) & (F.col("to") <= F.col("end"))
-    serves = F.col("other").isin("identifier", "endpoint", "access") & ~within
+    serves = F.col("other").isin("identifier", "access") | (F.col("other") == "endpoint") & (F.col("kind") == "secret")
     overlaps = ~F.col("other").isin("identifier", "endpoint") & (F.col("from") < F.col("end")) & (F.col("to") > F.col("start"))
     linked = (
         secrets.join(others, ["row", "cell"])
         .where((F.col("from") <= F.col("end") + scope) & (F.col("to") >= F.col("start") - scope))
         .groupBy("row", "start", "end", "value")
-        .agg(F.max(serves).alias("usable"), F.max(overlaps).alias("known"))
+        .agg(F.max(serves & ~within).alias("usable"), F.max(overlaps).alias("known"))
         .where("usable and not known")
         .groupBy(F.col("row").alias(row))
         .agg(F.collect_list(F.struct("start", "end", F.lit("linked").alias("kind"), "value")).cast(SPANS).alias(parts))

@@ -20,7 +20,7 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 IP_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})){3}$"
 # Terms are runs of characters other than ASCII white space, punctuation and symbols.
 BREAK = r"\x00-/:-@\[-`{-\x7f"
-TERM = rf"(?<=[{BREAK}])[^{BREAK}]{{3,}}+(?=[{BREAK}])"
+TERM = rf"(?<=[{BREAK}])[^{BREAK}]++(?=[{BREAK}])"
 
 GENERALISE_FROM = 0.7
 REMOVE_FROM = 0.9
@@ -116,14 +116,17 @@ def find_personal_data(
 
     distinct_words = F.array_distinct(F.split(F.lower("text"), f"[{BREAK}]+"))
     n_term = docs.select(F.explode(distinct_words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    n_term = stored(spark, n_term.where(F.length("term") >= 3), "term-counts")
+    n_term = stored(spark, n_term.where("term <> ''"), "term-counts")
     n_all, n_entity = F.lit(float(found.count())), F.col("group.n_entity")
     # As n(t,e) <= n(e) and p < 1, no term in more documents than this can reach the lower threshold.
     limit = lambda n: F.pow(n, F.lit(generalise_from)) * F.pow(n_all, F.lit(1 - generalise_from)) * (1 + 1e-9)
     limits = groups.groupBy("row").agg(limit(F.max(n_entity)).alias("n_limit"))
     frequent = n_term.where(F.col("n_term") > limit(F.lit(1.0)))
 
-    words = stored(spark, words_near(holders.join(limits, "row"), frequent), "words-near-personal-data")
+    # Searching words takes long for the size of the texts, so these are dealt evenly to a set number of tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    holders = holders.repartition(tasks, "row").join(limits.repartition(tasks, "row"), "row")
+    words = stored(spark, words_near(holders, frequent), "words-near-personal-data")
     in_document = words.groupBy("row", "term").agg(F.min("passage").alias("passage"), F.min("distance").alias("distance")).join(groups, "row")
     together = (
         in_document.groupBy("group", "term", "passage").agg(F.count(F.lit(1)).alias("n"), F.min("distance").alias("distance"))
