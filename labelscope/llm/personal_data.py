@@ -146,9 +146,10 @@ def find_personal_data(
         .agg(F.collect_list(F.struct("start", "end", F.lit("term").alias("kind"), "value")).cast(SPANS).alias(marked))
     )
     terms = stored(spark, terms, "revealing-terms")
-    return found.join(terms, row, "left").select(
-        *(found[c] for c in docs.columns), in_order(F.concat(found["spans"], F.coalesce(terms[marked], no_spans())), KINDS).alias("spans")
-    )
+    # Only texts with personal data can hold terms, so the others are not moved.
+    marked_texts = found.where(F.size("spans") > 0).join(terms, row, "left")
+    every = in_order(F.concat("spans", F.coalesce(F.col(marked), no_spans())), KINDS)
+    return marked_texts.select(*docs.columns, every.alias("spans")).unionByName(found.where(F.size("spans") == 0).select(*docs.columns, "spans"))
 
 
 def sanitise(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:
