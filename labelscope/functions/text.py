@@ -62,4 +62,4 @@ def with_term_counts(df: DataFrame, terms_col: str, out: str) -> DataFrame:
     The sorted array and the run starts are bound as lambda variables, so each is
     computed once per row however the optimizer merges projections.
     """
-    return df.withColumn(out, F.expr(f"transform(array(array_sort(`{terms_col}`)), s -> {_RUNS})[0]"))
+    return df.withColumn(out, F.expr(f"transform(array(sort_array(`{terms_col}`)), s -> {_RUNS})[0]"))

@@ -1,9 +1,13 @@
 """Term counting and the vocabulary cut-off on small made-up inputs."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from labelscope.functions.text import terms, with_term_counts
+from labelscope.operators import features, split
 from labelscope.operators.features import total_count_cutoff
+from labelscope.plans.corpus import ingested
+from labelscope.spec import DEFAULT_SPEC
 
 
 def test_terms_and_counts(spark):
@@ -21,15 +25,23 @@ def test_total_count_cutoff(spark):
     assert [total_count_cutoff(df, k) for k in (1, 2, 3, 4, 6, 7, 9, 10)] == [9, 7, 7, 5, 5, 3, 1, 0]
 
 
-def test_vocabulary_is_the_plain_top_of_all_terms(spark, sf0001):
-    from labelscope.operators import features, split
-    from labelscope.plans.corpus import ingested
-
+@pytest.mark.parametrize("counters", [64, 1024, features.COUNTERS])
+def test_vocabulary_is_the_plain_top_of_all_terms(spark, sf0001, counters):
+    """Also where so many terms share a counter that the first bound leaves out too many."""
     spec, ing = ingested(spark, sf0001)
     train = split.training_rows(ing, spec)
     counts = features.row_term_counts(train, f"{spec.text_col}_clean", []).toPandas().groupby("term")["n"].agg(["size", "sum"])
     allowed = counts[(counts["size"] >= 3) & (counts["size"] <= 0.95 * train.count())].reset_index()
     top = allowed.sort_values(["sum", "term"], ascending=[False, True]).head(50).sort_values("term")
-    got = features.fit_vocabulary(train, spec, max_features=50)[0].orderBy("term_index").collect()
+    got = features.fit_vocabulary(train, spec, max_features=50, counters=counters)[0].orderBy("term_index").collect()
     want = [(t, i, n, total) for i, (t, n, total) in enumerate(top.itertuples(index=False))]
     assert [(r["term"], r["term_index"], r["doc_freq"], r["total_count"]) for r in got] == want and len(got) == 50
+
+
+def test_rare_terms_are_left_out_before_they_are_counted(spark):
+    # Made-up texts: three frequent words and 5,000 pairs that occur once.
+    rows = [(f"common often usual w{i}",) for i in range(2500)]
+    train = spark.createDataFrame(rows, "comment_text_clean string")
+    found = features.term_occurrences(train, "comment_text_clean")
+    kept = features.frequent_terms(found, features.shared_counts(train, DEFAULT_SPEC), 100).distinct().collect()
+    assert {r["term"] for r in kept} == {"common", "often", "usual", "common often", "often usual"}
