@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelscope.functions.labels import array_sum, label_names
+from labelscope.functions.labels import array_sum, label_names, label_name, positive_positions
 from labelscope.functions.metrics import f1_from_counts, ratio_or_null
 from labelscope.spec import LabelSpec
 
@@ -149,29 +149,29 @@ def partial_miss_examples(scored: DataFrame, spec: LabelSpec, k: int = 5) -> Dat
 def cooccurrence_errors(scored: DataFrame, spec: LabelSpec) -> DataFrame:
     """For each truly co-present label pair: count and the shares with both, not both and neither detected.
 
-    Pairs are built inside each row, so there is no self-join; pairs that never co-occur are absent.
+    Pairs are built inside each row from its true labels only, so there is no self-join and the work does
+    not grow with the label set; pairs that never co-occur are absent.
     """
-    pairs = [(i, j) for i in range(spec.k) for j in range(i + 1, spec.k)]
-    structs = F.array(*[
-        F.when((F.element_at("y", i + 1) == 1) & (F.element_at("y", j + 1) == 1), F.struct(
-            F.lit(i).alias("a"), F.lit(j).alias("b"),
-            ((F.element_at("pred", i + 1) == 1) & (F.element_at("pred", j + 1) == 1)).alias("both"),
-            ((F.element_at("pred", i + 1) == 0) & (F.element_at("pred", j + 1) == 0)).alias("neither"),
-        ))
-        for i, j in pairs
-    ])
-    exploded = scored.select("model", F.explode(F.filter(structs, lambda s: s.isNotNull())).alias("_p"))
-    agg = exploded.groupBy("model", F.col("_p.a").alias("a"), F.col("_p.b").alias("b")).agg(
+    true = F.transform(positive_positions(F.col("y")), lambda i: F.struct(
+        i.alias("label"), F.element_at("pred", i + 1).alias("pred")))
+    firsts = scored.select("model", true.alias("true")).select("model", "true", F.explode("true").alias("a"))
+    exploded = firsts.select(
+        "model", "a", F.explode(F.filter("true", lambda t: t["label"] > F.col("a.label"))).alias("b")
+    ).select(
+        "model", F.col("a.label").alias("a"), F.col("b.label").alias("b"),
+        ((F.col("a.pred") == 1) & (F.col("b.pred") == 1)).alias("both"),
+        ((F.col("a.pred") == 0) & (F.col("b.pred") == 0)).alias("neither"),
+    )
+    agg = exploded.groupBy("model", "a", "b").agg(
         F.count(F.lit(1)).alias("true_cooccurrence_count"),
-        F.avg(F.col("_p.both").cast("double")).alias("both_labels_detected_rate"),
-        F.avg(F.col("_p.neither").cast("double")).alias("both_labels_missed_rate"),
+        F.avg(F.col("both").cast("double")).alias("both_labels_detected_rate"),
+        F.avg(F.col("neither").cast("double")).alias("both_labels_missed_rate"),
     )
-    names = F.array(*[F.lit(lab) for lab in spec.labels])
     # At most K(K-1)/2 rows per model: the ranking window is small.
     w = Window.partitionBy("model").orderBy(F.desc("true_cooccurrence_count"), "a", "b")
     return agg.select(
         "model",
-        F.element_at(names, F.col("a") + 1).alias("label_a"), F.element_at(names, F.col("b") + 1).alias("label_b"),
+        label_name(F.col("a"), spec).alias("label_a"), label_name(F.col("b"), spec).alias("label_b"),
         F.col("true_cooccurrence_count").cast("bigint"), "both_labels_detected_rate",
         (1 - F.col("both_labels_detected_rate")).alias("at_least_one_label_missed_rate"),
         "both_labels_missed_rate", F.row_number().over(w).cast("int").alias("rank"),
