@@ -91,8 +91,9 @@ def truth(ingested: DataFrame, spec: LabelSpec) -> DataFrame:
     """Distinct ingested rows as (id, row_digest, cleaned text, original text, y).
 
     Rows are told apart by their digest, so the texts cross the shuffle only for queries that use them.
+    The cleaned text follows from the original one and is left out of it.
     """
-    return ingested.withColumn("row_digest", row_digest(ingested)).dropDuplicates([spec.id_col, "row_digest"]).select(
+    return ingested.withColumn("row_digest", row_digest(ingested.drop(f"{spec.text_col}_clean"))).dropDuplicates([spec.id_col, "row_digest"]).select(
         spec.id_col,
         "row_digest",
         f"{spec.text_col}_clean",
