@@ -15,16 +15,14 @@ from labelscope.spec import LabelSpec
 OVERALL_COLUMNS = ("micro_f1", "macro_f1", "weighted_f1", "hamming_loss", "exact_match_accuracy", "macro_roc_auc")
 
 
-def compare_overall(counts: DataFrame, scored: DataFrame, auc: DataFrame,
-                    with_average_predicted_labels: bool = True) -> DataFrame:
-    """One row per model: F1 averages, Hamming loss, exact match, macro AUC (and mean predicted labels)."""
+def compare_overall(counts: DataFrame, scored: DataFrame, auc: DataFrame) -> DataFrame:
+    """One row per model: F1 averages, Hamming loss, exact match, macro AUC and mean predicted labels."""
     rs = E.row_stats(scored)
     wide = (
         E.f1_averages(counts).join(E.hamming_loss(counts), "model")
         .join(rs, "model").join(E.macro_roc_auc(auc), "model", "left")
     )
-    cols = ["model", *OVERALL_COLUMNS] + (["average_predicted_labels"] if with_average_predicted_labels else [])
-    return wide.select(*cols)
+    return wide.select("model", *OVERALL_COLUMNS, "average_predicted_labels")
 
 
 def compare_per_label(counts: DataFrame) -> DataFrame:

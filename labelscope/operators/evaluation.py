@@ -155,9 +155,9 @@ def micro_roc_auc(cells: DataFrame) -> DataFrame:
     return curves.roc_auc(cells, ["model"]).withColumnRenamed("roc_auc", "micro_roc_auc")
 
 
-def overall_metrics(counts: DataFrame, scored: DataFrame, cells: DataFrame) -> DataFrame:
-    """Seven (metric, value) rows per model."""
-    auc = roc_auc(cells)
+def overall_metrics(counts: DataFrame, scored: DataFrame, cells: DataFrame, auc: DataFrame | None = None) -> DataFrame:
+    """Seven (metric, value) rows per model; ``auc`` is the per-label AUC, if a caller has it already."""
+    auc = roc_auc(cells) if auc is None else auc
     wide = (
         f1_averages(counts)
         .join(hamming_loss(counts), "model")

@@ -290,25 +290,36 @@ def rare_miss_rate_matrix(spark: SparkSession, folder: str) -> DataFrame:
                            ev.spec, registry)
 
 
-def comparison_tables(scored: DataFrame, spec: LabelSpec, neural: bool = False) -> dict[str, DataFrame]:
+def comparison_tables(scored: DataFrame, spec: LabelSpec, counts: DataFrame | None = None,
+                      auc: DataFrame | None = None) -> dict[str, DataFrame]:
     """The four comparison tables of a set of scored models.
 
-    The neural variant has no mean predicted labels and no false-negative share per group.
+    ``counts`` and ``auc`` are their confusion counts and per-label AUC, if a caller has them already.
     """
     cells = S.cells(scored, spec)
-    counts = E.confusion_counts(cells)
-    overall = C.compare_overall(counts, scored, E.roc_auc(cells), with_average_predicted_labels=not neural)
-    groups = A.compare_groups(scored)
-    if neural:
-        groups = groups.drop("false_negative_comment_rate")
+    counts = E.confusion_counts(cells) if counts is None else counts
+    auc = E.roc_auc(cells) if auc is None else auc
     return {
-        "overall": overall,
+        "overall": C.compare_overall(counts, scored, auc),
         "per_label": C.compare_per_label(counts),
-        "groups": groups,
+        "groups": A.compare_groups(scored),
         "partial_misses": C.compare_partial_misses(scored, spec),
     }
 
 
+def neural_columns(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Comparison tables as neural runs report them: no mean predicted labels, no false-negative share per group."""
+    return tables | {
+        "overall": tables["overall"].drop("average_predicted_labels"),
+        "groups": tables["groups"].drop("false_negative_comment_rate"),
+    }
+
+
+def neural_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The neural models' part of comparison tables that hold every model."""
+    return neural_columns({k: v.filter(F.col("model").isin(*NEURAL_MODELS)) for k, v in tables.items()})
+
+
 MERGE_KEYS = {
     "overall": ["model"],
     "per_label": ["model", "label"],
@@ -326,10 +337,10 @@ def merge_results(spark: SparkSession, folder: str, out: str | None = None) -> D
     write the four merged tables and return the ordered overall comparison."""
     ev, scored, _ = _compared(spark, folder)
     registry = read_table(spark, folder, "model_registry")
-    classical = comparison_tables(scored, ev.spec)
-    neural = comparison_tables(scored.filter(F.col("model").isin(*NEURAL_MODELS)), ev.spec, neural=True)
-    merged = merge_tables(classical, neural)
     out = out or run_dir(spark, "merged")
+    scored = write_parquet(scored, f"{out}/scored")
+    classical = {k: write_parquet(v, f"{out}/classical_{k}") for k, v in comparison_tables(scored, ev.spec).items()}
+    merged = merge_tables(classical, neural_tables(classical))
     written = {k: write_parquet(v, f"{out}/merged_{k}") for k, v in merged.items()}
     return C.order_models(written["overall"], registry)
 
@@ -343,17 +354,17 @@ def evaluate_scored(scored: DataFrame, spec: LabelSpec, registry: DataFrame, out
     write_parquet(S.prediction_table(scored, spec), f"{out}/predictions", partition_by=["model"])
     write_parquet(E.per_label_metrics(counts), f"{out}/per_label_metrics")
     write_parquet(E.per_label_metrics_extended(counts, auc), f"{out}/per_label_metrics_extended")
-    write_parquet(E.overall_metrics(counts, scored, cells), f"{out}/overall_metrics")
+    write_parquet(E.overall_metrics(counts, scored, cells, auc), f"{out}/overall_metrics")
     write_parquet(E.classification_report(counts, scored), f"{out}/classification_report", partition_by=["model"])
     A.write_error_files(A.error_rows(scored, spec), f"{out}/errors")
     write_parquet(A.group_performance(scored), f"{out}/group_performance")
     write_parquet(A.partial_misses(scored, spec), f"{out}/partial_misses")
     write_parquet(A.cooccurrence_errors(scored, spec), f"{out}/cooccurrence_errors")
-    compared = scored.filter(F.col("model").isin(*COMPARED_MODELS))
-    classical = comparison_tables(compared, spec)
-    neural = comparison_tables(compared.filter(F.col("model").isin(*NEURAL_MODELS)), spec, neural=True)
+    compared = [df.filter(F.col("model").isin(*COMPARED_MODELS)) for df in (scored, counts, auc)]
+    tables = comparison_tables(compared[0], spec, *compared[1:])
+    classical = {k: write_parquet(v, f"{out}/saved/classical_{k}") for k, v in tables.items()}
+    neural = {k: write_parquet(v, f"{out}/saved/neural_{k}") for k, v in neural_tables(classical).items()}
     saved = {f"classical_{k}": v for k, v in classical.items()} | {f"neural_{k}": v for k, v in neural.items()}
-    saved = {k: write_parquet(v, f"{out}/saved/{k}") for k, v in saved.items()}
     return merge_saved(saved, spec, registry, out)
 
 

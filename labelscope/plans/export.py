@@ -27,15 +27,15 @@ def result_tables(spark: SparkSession, folder: str, out: str) -> dict[str, DataF
     cells = S.cells(scored, spec)
     counts = write_parquet(E.confusion_counts(cells), f"{out}/confusion_counts")
     auc = write_parquet(E.roc_auc(cells), f"{out}/roc_auc")
-    compared = scored.filter(F.col("model").isin(*EV.COMPARED_MODELS))
-    classical = {k: write_parquet(v, f"{out}/classical_{k}") for k, v in EV.comparison_tables(compared, spec).items()}
-    neural = EV.comparison_tables(compared.filter(F.col("model").isin(*EV.NEURAL_MODELS)), spec, neural=True)
-    merged = EV.merge_tables(classical, neural)["overall"]
+    compared = [df.filter(F.col("model").isin(*EV.COMPARED_MODELS)) for df in (scored, counts, auc)]
+    tables = EV.comparison_tables(compared[0], spec, *compared[1:])
+    classical = {k: write_parquet(v, f"{out}/classical_{k}") for k, v in tables.items()}
+    merged = EV.merge_tables(classical, EV.neural_tables(classical))["overall"]
     return {
         "prediction_table": S.prediction_table(scored, spec),
         "threshold_report": T.threshold_report(tuning, thresholds).drop("label_pos"),
         "per_label_metrics_extended": E.per_label_metrics_extended(counts, auc).drop("label_pos"),
-        "overall_metrics": E.overall_metrics(counts, scored, cells),
+        "overall_metrics": E.overall_metrics(counts, scored, cells, auc),
         "classification_report": E.classification_report(counts, scored).drop("_order"),
         "group_performance": A.group_performance(scored),
         "partial_misses": A.partial_misses(scored, spec),

@@ -293,7 +293,7 @@ def write_evaluation(scored: DataFrame, spec: LabelSpec, out: str) -> dict[str,
     auc = write_parquet(E.roc_auc(cells), f"{out}/roc_auc")
     write_parquet(S.prediction_table(scored, spec), f"{out}/predictions", partition_by=["model"])
     A.write_error_files(A.error_rows(scored, spec), f"{out}/errors")
-    write_parquet(E.overall_metrics(counts, scored, cells), f"{out}/overall_metrics")
+    write_parquet(E.overall_metrics(counts, scored, cells, auc), f"{out}/overall_metrics")
     write_parquet(E.classification_report(counts, scored), f"{out}/classification_report")
     write_parquet(E.per_label_metrics_extended(counts, auc), f"{out}/per_label_metrics_extended")
     return {"scored": scored, "counts": counts, "auc": auc}
