@@ -73,17 +73,7 @@ def load_model(spark: SparkSession, path: str, spec: LabelSpec) -> TextModel:
 
 def text_vectors(texts: DataFrame, text_col: str, key: str, idf: DataFrame) -> DataFrame:
     """TF-IDF vector of each text by itself: (key, indices, values), unit length; empty without a known term."""
-    counts = features.row_term_counts(texts, text_col, [key])
-    raw = counts.join(F.broadcast(idf), "term").select(key, "term_index", (F.col("n") * F.col("idf")).alias("raw"))
-    entries = F.array_sort(F.collect_list(F.struct("term_index", "raw")))
-    norm = F.sqrt(F.aggregate(F.col("_e.raw"), F.lit(0.0), lambda a, x: a + x * x))
-    vectors = raw.groupBy(key).agg(entries.alias("_e")).select(
-        key, F.col("_e.term_index").alias("indices"), F.transform("_e.raw", lambda x: x / norm).alias("values"))
-    return texts.select(key).join(vectors, key, "left").select(
-        key,
-        F.coalesce("indices", F.array().cast("array<int>")).alias("indices"),
-        F.coalesce("values", F.array().cast("array<double>")).alias("values"),
-    )
+    return features.term_vectors(texts, key, F.array(text_col), idf)
 
 
 def score_texts(rows: DataFrame, model: TextModel) -> DataFrame:
