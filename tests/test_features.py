@@ -45,3 +45,20 @@ def test_rare_terms_are_left_out_before_they_are_counted(spark):
     found = features.term_occurrences(train, "comment_text_clean")
     kept = features.frequent_terms(found, features.shared_counts(train, DEFAULT_SPEC), 100).distinct().collect()
     assert {r["term"] for r in kept} == {"common", "often", "usual", "common often", "often usual"}
+
+
+def test_terms_of_many_texts_are_counted_before_they_become_rows(spark):
+    # Made-up texts.
+    train = spark.createDataFrame([("common often common often",)] * 1000, "comment_text_clean string").coalesce(1)
+    found = features.term_occurrences(train, "comment_text_clean").collect()
+    assert {(r["term"], r["doc_freq"], r["total_count"]) for r in found} == {
+        ("common", 1000, 2000), ("often", 1000, 2000), ("common often", 1000, 2000), ("often common", 1000, 1000)}
+
+
+def test_counted_terms_are_those_of_the_term_expression(spark):
+    # Made-up texts: letters outside ASCII, line breaks, single letters, capitals whose small form is longer, no words at all.
+    texts = ["Ab ab, a CD_1 ab", "ab\ncd ab\tcd", "É ÉTÉ été x", "İİ ß STRASSE ΟΔΟΣ ΟΔΟΣ", "don\u2019t don't", "𝒳𝒴 ab 漢字漢字 ٣٤ ½½", "", "... - !", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "comment_text_clean string")
+    want = rows.select(F.explode(terms(F.col("comment_text_clean"))).alias("term")).groupBy("term").count().collect()
+    got = features.term_occurrences(rows, "comment_text_clean").groupBy("term").agg(F.sum("total_count").alias("n")).collect()
+    assert {r["term"]: r["n"] for r in got} == {r["term"]: r["count"] for r in want} and len(got) > 15
